@@ -10,6 +10,7 @@ from staffcast.operators import datamart as dm_ops
 from staffcast.operators import feeds as feed_ops
 from staffcast.operators import planner as planner_ops
 from staffcast.operators import segments as seg_ops
+from staffcast.plans.shared import shared_table
 from staffcast.sources.tables import Inputs
 
 
@@ -41,8 +42,8 @@ def approx_staffing_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_datamart(spark: SparkSession, root: str) -> DataFrame:
-    """The daily datamart, computed lazily from the raw feeds and planner cells."""
-    return datamart_from(Inputs(spark, root))
+    """The daily datamart from the raw feeds and planner cells, computed once per application."""
+    return shared_table(spark, root, "datamart", lambda: datamart_from(Inputs(spark, root)))
 
 
 def segment_catalog(spark: SparkSession, root: str) -> DataFrame:
