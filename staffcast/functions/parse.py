@@ -97,3 +97,9 @@ def monday_weekday(c: str | Column) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """Division that yields NULL for a NULL operand or a zero divisor."""
     return F.try_divide(num, F.when(den != 0, den))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    wall = _col(ts).cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), wall))

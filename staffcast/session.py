@@ -8,6 +8,7 @@ so that lost executors or a restarted driver find the same files.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -17,10 +18,21 @@ class NoCheckpointDir(RuntimeError):
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir``. Only a
+    single-machine (``local``) session without one gets a fresh scratch folder,
+    since there every executor shares the machine's disk.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if path and not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     if not path:
-        raise NoCheckpointDir("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise NoCheckpointDir("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="staffcast-"))
+        path = sc.getCheckpointDir()
     if path.startswith("file:"):
         path = path[len("file:"):]
     return path

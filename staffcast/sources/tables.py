@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -131,11 +132,19 @@ def require_columns(df: DataFrame, table: str, required: list[str]) -> None:
         raise MissingColumnsError(f"{table}: missing required column(s) {', '.join(missing)}")
 
 
+def _typed(df: DataFrame, field: T.StructField):
+    col = df[field.name]
+    if isinstance(field.dataType, T.TimestampType) and isinstance(df.schema[field.name].dataType, T.TimestampNTZType):
+        # Stored without a zone: the values are UTC wall-clock times.
+        col = F.convert_timezone(F.lit("UTC"), F.current_timezone(), col)
+    return col.cast(field.dataType).alias(field.name)
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Check the required columns and cast to the declared types, in declared order."""
     schema = FEED_SCHEMAS[table]
     require_columns(df, table, [f.name for f in schema.fields])
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([_typed(df, f) for f in schema.fields])
 
 
 def table_path(root: str, table: str) -> str:

@@ -1,0 +1,205 @@
+"""Sessionizing the usage log as a stream.
+
+Events are de-duplicated by ``event_id`` under an event-time watermark, then
+grouped by user into ``applyInPandasWithState``. A user's state holds only the
+events of sessions that are still open. A session is emitted once, when the
+watermark proves that no late event can still change it: a logout session when
+the watermark passes its last event, a timed-out one when the watermark passes
+its last event plus the idle gap. Sessions are appended to a file sink whose
+commit log, together with the checkpoint, makes a restarted query resume
+without losing or repeating sessions.
+
+When the input ends, ``drain_open_sessions`` reads the sessions still held in
+the checkpointed state and closes them as timeouts.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+GAP_SECONDS = 195
+WATERMARK = "4 days"
+
+_OUT = T.StructType(
+    [
+        T.StructField("user", T.StringType()),
+        T.StructField("session_no", T.LongType()),
+        T.StructField("started_us", T.LongType()),
+        T.StructField("ended_us", T.LongType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("tools_used", T.ArrayType(T.StringType())),
+        T.StructField("end_reason", T.StringType()),
+    ]
+)
+_STATE = T.StructType(
+    [
+        T.StructField("pending", T.StringType()),
+        T.StructField("next_session", T.LongType()),
+    ]
+)
+# Stateful operator ids as Spark numbers them here: 0 is the sessionizer, 1 the de-duplication.
+_STATEFUL_OPERATOR = 0
+SESSION_COLUMNS = ["user", "session_no", "started_at", "ended_at", "seconds", "events", "tools_used", "end_reason"]
+
+
+def split_sessions(events: list[tuple[int, int, str | None, bool]], gap_us: int) -> list[list[tuple]]:
+    """Split one user's (ts_us, event_id, tool, is_end) events, sorted, into sessions."""
+    out: list[list[tuple]] = []
+    prev = None
+    for ev in events:
+        if prev is None or prev[3] or ev[0] - prev[0] > gap_us:
+            out.append([])
+        out[-1].append(ev)
+        prev = ev
+    return out
+
+
+def session_record(user: str, session_no: int, evs: list[tuple], gap_us: int) -> dict:
+    last = evs[-1]
+    manual = bool(last[3])
+    return {
+        "user": user,
+        "session_no": session_no,
+        "started_us": evs[0][0],
+        "ended_us": last[0] if manual else last[0] + gap_us,
+        "events": len(evs),
+        "tools_used": sorted({e[2] for e in evs if e[2] is not None}),
+        "end_reason": "manual" if manual else "timeout",
+    }
+
+
+def _closable(evs: list[tuple], watermark_us: int, gap_us: int) -> bool:
+    last = evs[-1]
+    return last[0] < watermark_us if last[3] else last[0] + gap_us < watermark_us
+
+
+def _make_updater(gap_seconds: int):
+    gap_us = gap_seconds * 1_000_000
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        pending: list[tuple] = []
+        next_session = 1
+        if state.exists:
+            stored_pending, next_session = state.get
+            pending = [tuple(e) for e in json.loads(stored_pending)]
+        if not state.hasTimedOut:
+            for pdf in batches:
+                tools = pdf["tool"].astype(object).where(pdf["tool"].notna(), None)
+                pending.extend(
+                    zip(pdf["ts_us"].astype("int64").tolist(), pdf["event_id"].astype("int64").tolist(),
+                        tools.tolist(), pdf["is_end"].astype(bool).tolist())
+                )
+        pending.sort(key=lambda e: (e[0], e[1]))
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        sessions = split_sessions(pending, gap_us)
+        done = []
+        while sessions and _closable(sessions[0], watermark_us, gap_us):
+            done.append(session_record(user, next_session, sessions.pop(0), gap_us))
+            next_session += 1
+        if sessions:
+            rest = [e for s in sessions for e in s]
+            state.update((json.dumps(rest), next_session))
+            first = sessions[0][-1]
+            close_us = first[0] if first[3] else first[0] + gap_us
+            state.setTimeoutTimestamp(close_us // 1000 + 1)
+        else:
+            state.remove()
+        yield pd.DataFrame(done, columns=[f.name for f in _OUT.fields])
+
+    return update
+
+
+def _to_output(df: DataFrame) -> DataFrame:
+    return df.select(
+        "user",
+        "session_no",
+        F.timestamp_micros("started_us").alias("started_at"),
+        F.timestamp_micros("ended_us").alias("ended_at"),
+        F.floor((F.col("ended_us") - F.col("started_us")) / F.lit(1_000_000)).cast("long").alias("seconds"),
+        "events",
+        "tools_used",
+        "end_reason",
+    )
+
+
+def session_stream(events: DataFrame, gap_seconds: int = GAP_SECONDS, watermark: str = WATERMARK) -> DataFrame:
+    """Closed sessions of a streaming usage log, one row each, emitted once."""
+    deduped = events.withWatermark("ts", watermark).dropDuplicates(["event_id", "ts"])
+    keyed = deduped.select("user", F.unix_micros("ts").alias("ts_us"), "event_id", "tool", "is_end", "ts")
+    closed = keyed.groupBy("user").applyInPandasWithState(
+        _make_updater(gap_seconds), _OUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return _to_output(closed)
+
+
+def run_session_stream(spark: SparkSession, events: DataFrame, sink: str, checkpoint: str,
+                       gap_seconds: int = GAP_SECONDS, watermark: str = WATERMARK):
+    """Process all available input, appending closed sessions to ``sink``; return the query."""
+    query = (
+        session_stream(events, gap_seconds, watermark)
+        .writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
+def drain_open_sessions(spark: SparkSession, checkpoint: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Sessions still open in the stream's state at the end of input, closed as timeouts."""
+    state = spark.read.format("statestore").option("operatorId", _STATEFUL_OPERATOR).load(checkpoint)
+    gap_us = gap_seconds * 1_000_000
+
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for user, pending, next_session in zip(pdf["user"], pdf["pending"], pdf["next_session"]):
+                evs = sorted((tuple(e) for e in json.loads(pending)), key=lambda e: (e[0], e[1]))
+                for i, s in enumerate(split_sessions(evs, gap_us)):
+                    rows.append(session_record(user, int(next_session) + i, s, gap_us))
+            yield pd.DataFrame(rows, columns=[f.name for f in _OUT.fields])
+
+    held = F.col("value.groupState")
+    flat = state.select(
+        F.col("key.user").alias("user"), held["pending"].alias("pending"), held["next_session"].alias("next_session")
+    ).where(
+        F.col("pending").isNotNull()
+    )
+    return _to_output(flat.mapInPandas(close, _OUT))
+
+
+def stream_usage_sessions(spark: SparkSession, source: str, out: str, schema: T.StructType,
+                          gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Run the stream over ``source`` to its end and return every session.
+
+    Closed sessions come from the sink; sessions open at the end of input are
+    drained from the checkpointed state and stored beside it.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    if os.path.isfile(source):
+        # A single stored file: stream its folder, restricted to that file name.
+        reader = reader.option("pathGlobFilter", os.path.basename(source))
+        source = os.path.dirname(source)
+    events = reader.parquet(source)
+    ntz = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    for name in ntz:
+        events = events.withColumn(name, F.convert_timezone(F.lit("UTC"), F.current_timezone(), name).cast("timestamp"))
+    sink = os.path.join(out, "sessions")
+    checkpoint = os.path.join(out, "checkpoint")
+    run_session_stream(spark, events, sink, checkpoint, gap_seconds)
+    drained_path = os.path.join(out, "sessions_open_at_end")
+    drain_open_sessions(spark, checkpoint, gap_seconds).write.mode("overwrite").parquet(drained_path)
+    closed = spark.read.parquet(sink)
+    return closed.unionByName(spark.read.parquet(drained_path)).select(*SESSION_COLUMNS)
