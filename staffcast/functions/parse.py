@@ -1,8 +1,10 @@
 """Column expressions that turn raw feed text into typed values.
 
-Every function returns a Spark ``Column`` built from built-in functions, so the
-parsing runs inside whole-stage codegen and never calls Python per row.
-Unparseable text becomes NULL rather than raising, which keeps ANSI mode happy.
+Each helper writes its expression as Spark SQL text and returns one ``Column``:
+the expression runs inside whole-stage codegen, never calls Python per row,
+and costs the driver a single round trip to build. Unparseable text becomes
+NULL rather than raising, which keeps ANSI mode happy. Arguments are column
+names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -11,87 +13,108 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number after cleaning: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 # ISO day, as written by the feeds' newer exports.
 ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Day-first day, optionally followed by a clock time that is ignored.
 DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}( [0-9]{2}:[0-9]{2})?$"
 # ISO day with an optional time part (planner header cells).
-ISO_DAY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+ISO_DAY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
 # Month-first day (planner header cells typed by hand).
 MONTH_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def decimal_or_null(text: Column) -> Column:
-    """Cast already-cleaned text to double when it is a plain decimal number."""
-    t = F.trim(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+def _ref(c: str) -> str:
+    """A column name as a SQL reference; other SQL text is used as is."""
+    return f"`{c}`" if c.replace("_", "").isalnum() else c
 
 
-def parse_number(c: str | Column, percent: bool = False) -> Column:
+def decimal_sql(text: str) -> str:
+    """SQL: already-cleaned text as a double when it is a plain decimal number."""
+    t = f"trim({text})"
+    return f"CASE WHEN {t} RLIKE {_lit(DECIMAL_PATTERN)} THEN try_cast({t} AS DOUBLE) END"
+
+
+def number_sql(c: str, percent: bool = False) -> str:
+    value = decimal_sql(f"regexp_replace({_ref(c)}, '[,%]', '')")
+    return f"({value}) / 100.0D" if percent else value
+
+
+def share_sql(c: str, strip_commas: bool = False) -> str:
+    text = f"trim({_ref(c)})"
+    if strip_commas:
+        text = f"regexp_replace({text}, ',', '')"
+    return (
+        f"CASE WHEN contains({text}, '%') THEN ({decimal_sql(f'substring_index({text}, {_lit(chr(37))}, 1)')}) / 100.0D"
+        f" ELSE {decimal_sql(text)} END"
+    )
+
+
+def feed_date_sql(c: str) -> str:
+    t = f"trim({_ref(c)})"
+    return (
+        f"CASE WHEN {t} RLIKE {_lit(ISO_DAY_PATTERN)} THEN try_to_date({t}, 'yyyy-MM-dd')"
+        f" WHEN {t} RLIKE {_lit(DAY_FIRST_PATTERN)} THEN try_to_date(substring({t}, 1, 10), 'dd/MM/yyyy') END"
+    )
+
+
+def week_header_sql(c: str) -> str:
+    t = f"trim({_ref(c)})"
+    return (
+        f"CASE WHEN {t} RLIKE {_lit(ISO_DAY_TIME_PATTERN)} THEN try_to_date(substring({t}, 1, 10), 'yyyy-MM-dd')"
+        f" WHEN {t} RLIKE {_lit(MONTH_FIRST_PATTERN)} THEN try_to_date({t}, 'MM/dd/yyyy') END"
+    )
+
+
+def decimal_or_null(text: str) -> Column:
+    """Cleaned text as a double when it is a plain decimal number, else NULL."""
+    return F.expr(decimal_sql(_ref(text)))
+
+
+def parse_number(c: str, percent: bool = False) -> Column:
     """Strip every ``,`` and ``%``, trim and parse; bad text is NULL.
 
     ``percent=True`` divides by 100, for measures stored as ``91%`` meaning 0.91.
     """
-    value = decimal_or_null(F.regexp_replace(_col(c), "[,%]", ""))
-    return value / F.lit(100.0) if percent else value
+    return F.expr(number_sql(c, percent))
 
 
-def parse_share(c: str | Column, strip_commas: bool = False) -> Column:
+def parse_share(c: str, strip_commas: bool = False) -> Column:
     """Read a share written either as a percent (``82.5%``) or a fraction (``0.825``)."""
-    text = _col(c)
-    if strip_commas:
-        text = F.regexp_replace(text, ",", "")
-    before_percent = F.substring_index(text, "%", 1)
-    return F.when(text.contains("%"), decimal_or_null(before_percent) / F.lit(100.0)).otherwise(
-        decimal_or_null(text)
-    )
+    return F.expr(share_sql(c, strip_commas))
 
 
-def parse_feed_date(c: str | Column) -> Column:
+def parse_feed_date(c: str) -> Column:
     """Parse a feed day: ISO ``yyyy-MM-dd`` or day-first ``dd/MM/yyyy[ HH:mm]``.
 
     Impossible days (``32/13/2024``) and any other text give NULL.
     """
-    t = F.trim(_col(c))
-    return (
-        F.when(t.rlike(ISO_DAY_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
-        .when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(F.substring(t, 1, 10), "dd/MM/yyyy"))
-    )
+    return F.expr(feed_date_sql(c))
 
 
-def parse_week_header(c: str | Column) -> Column:
+def parse_week_header(c: str) -> Column:
     """Parse a planner ``Week Of:`` cell: ISO with an optional time, or month-first."""
-    t = F.trim(_col(c))
-    return (
-        F.when(t.rlike(ISO_DAY_TIME_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
-        .when(t.rlike(MONTH_FIRST_PATTERN), F.try_to_date(t, "MM/dd/yyyy"))
-    )
+    return F.expr(week_header_sql(c))
 
 
-def norm_language(c: str | Column) -> Column:
+def norm_language(c: str) -> Column:
     """Language key: trimmed and upper-cased, so ``' Spanish'`` equals ``SPANISH``."""
-    return F.upper(F.trim(_col(c)))
+    return F.expr(f"upper(trim({_ref(c)}))")
 
 
-def language_code(c: str | Column) -> Column:
+def language_code(c: str) -> Column:
     """Three-letter code of a language name: first three characters with spaces removed."""
-    return F.upper(F.substring(F.regexp_replace(_col(c), " ", ""), 1, 3))
+    return F.expr(f"upper(substring(replace({_ref(c)}, ' ', ''), 1, 3))")
 
 
-def sunday_week(c: str | Column) -> Column:
+def sunday_week(c: str) -> Column:
     """The Sunday on or before a date."""
-    d = _col(c)
-    return F.date_sub(d, F.dayofweek(d) - 1)
-
-
-def monday_weekday(c: str | Column) -> Column:
-    """Weekday with Monday = 0 through Sunday = 6."""
-    return F.weekday(_col(c))
+    return F.expr(f"date_sub({_ref(c)}, dayofweek({_ref(c)}) - 1)")
 
 
 def safe_div(num: Column, den: Column) -> Column:
@@ -99,7 +122,6 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num, F.when(den != 0, den))
 
 
-def utc_date(ts: str | Column) -> Column:
+def utc_date(ts: str) -> Column:
     """Calendar day of an instant in UTC, whatever the session time zone."""
-    wall = _col(ts).cast("timestamp_ntz")
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), wall))
+    return F.expr(f"to_date(convert_timezone(current_timezone(), 'UTC', CAST({_ref(ts)} AS TIMESTAMP_NTZ)))")

@@ -12,81 +12,75 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffcast.functions.parse import (
-    norm_language,
-    parse_feed_date,
-    parse_number,
-    parse_share,
-)
+from staffcast.functions.sql import sql_over
+from staffcast.functions.parse import decimal_sql, feed_date_sql, number_sql, share_sql
 
 SEGMENT_KEYS = ["language", "media", "location", "level"]
 CALL_KEYS = ["date", *SEGMENT_KEYS]
 CALL_MEASURES = ["abns", "calls", "q2", "aht", "abn_pct", "met", "missed"]
 
 
-def call_feed_columns() -> dict[str, Column]:
-    """Typed calls-report columns as expressions over one raw line.
+def call_feed_columns() -> dict[str, str]:
+    """Typed calls-report columns as SQL over one raw line.
 
     ``met`` and ``missed`` are percents in the export and become fractions;
     ``abn_pct`` stays in percentage points.
     """
     return {
-        "source_file": F.col("source_file"),
-        "line_no": F.col("line_no"),
-        "exported_at": F.col("exported_at"),
-        "date": parse_feed_date("start_date"),
-        "language": norm_language("language"),
-        "media": F.trim("req_media"),
-        "location": F.trim("usd"),
-        "level": F.trim("level"),
-        "abns": parse_number("abns"),
-        "calls": parse_number("calls"),
-        "q2": parse_number("q2"),
-        "aht": parse_number("loaded_aht"),
-        "abn_pct": parse_number("abn_pct"),
-        "met": parse_number("met", percent=True),
-        "missed": parse_number("missed", percent=True),
+        "source_file": "source_file",
+        "line_no": "line_no",
+        "exported_at": "exported_at",
+        "date": feed_date_sql("start_date"),
+        "language": "upper(trim(language))",
+        "media": "trim(req_media)",
+        "location": "trim(usd)",
+        "level": "trim(level)",
+        "abns": number_sql("abns"),
+        "calls": number_sql("calls"),
+        "q2": number_sql("q2"),
+        "aht": number_sql("loaded_aht"),
+        "abn_pct": number_sql("abn_pct"),
+        "met": number_sql("met", percent=True),
+        "missed": number_sql("missed", percent=True),
     }
 
 
-def fte_feed_columns() -> dict[str, Column]:
+def fte_feed_columns() -> dict[str, str]:
     """Typed staffing-feed columns: level from the agent type, product names, FTEs."""
-    location = F.trim("location")
-    product = F.trim("product")
     return {
-        "source_file": F.col("source_file"),
-        "line_no": F.col("line_no"),
-        "date": parse_feed_date("start_date"),
-        "language": norm_language("language"),
-        "location": F.when(location == "Non-USD", F.lit("Global")).otherwise(location),
-        "level": F.upper(F.substring(F.trim("agent_type"), 1, 2)),
-        "product": F.when(product == "Video Dedicated", F.lit("VIDEO")).otherwise(product),
-        "ftes": parse_number(F.regexp_replace("weekly_ftes", ",", "")),
+        "source_file": "source_file",
+        "line_no": "line_no",
+        "date": feed_date_sql("start_date"),
+        "language": "upper(trim(language))",
+        "location": "CASE WHEN trim(location) = 'Non-USD' THEN 'Global' ELSE trim(location) END",
+        "level": "upper(substring(trim(agent_type), 1, 2))",
+        "product": "CASE WHEN trim(product) = 'Video Dedicated' THEN 'VIDEO' ELSE trim(product) END",
+        "ftes": decimal_sql("regexp_replace(weekly_ftes, ',', '')"),
     }
 
 
-def occupancy_feed_columns() -> dict[str, Column]:
+def occupancy_feed_columns() -> dict[str, str]:
     """Typed occupancy columns; percent and fraction styles both become fractions."""
     return {
-        "source_file": F.col("source_file"),
-        "line_no": F.col("line_no"),
-        "date": parse_feed_date("start_date"),
-        "language": norm_language("language"),
-        "media": F.trim("req_media"),
-        "location": F.trim("usd"),
-        "level": F.trim("level"),
-        "occupancy": parse_share(F.trim("occ"), strip_commas=True),
+        "source_file": "source_file",
+        "line_no": "line_no",
+        "date": feed_date_sql("start_date"),
+        "language": "upper(trim(language))",
+        "media": "trim(req_media)",
+        "location": "trim(usd)",
+        "level": "trim(level)",
+        "occupancy": share_sql("occ", strip_commas=True),
     }
 
 
-def hybrid_feed_columns() -> dict[str, Column]:
+def hybrid_feed_columns() -> dict[str, str]:
     """Hybrid-agent minute shares for L4 and L5 as fractions."""
     return {
-        "source_file": F.col("source_file"),
-        "line_no": F.col("line_no"),
-        "language": norm_language("language"),
-        "l4_share": parse_share(F.trim("l4_hybrid_minutes_pct")),
-        "l5_share": parse_share(F.trim("l5_hybrid_minutes_pct")),
+        "source_file": "source_file",
+        "line_no": "line_no",
+        "language": "upper(trim(language))",
+        "l4_share": share_sql("l4_hybrid_minutes_pct"),
+        "l5_share": share_sql("l5_hybrid_minutes_pct"),
     }
 
 
@@ -98,8 +92,8 @@ FEED_COLUMNS = {
 }
 
 
-def _project(raw: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    return raw.select([expr.alias(name) for name, expr in columns.items()])
+def _project(raw: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return raw.selectExpr(*[f"{expr} AS {name}" for name, expr in columns.items()])
 
 
 def clean_call_feed(raw: DataFrame) -> DataFrame:
@@ -228,7 +222,7 @@ def quarantine_lines(feed: str, raw: DataFrame) -> DataFrame:
     back to the raw table is needed.
     """
     _, measure, raw_measure = QUARANTINE_FEEDS[feed]
-    cols = FEED_COLUMNS[feed]()
+    cols = {name: F.expr(sql) for name, sql in FEED_COLUMNS[feed]().items() if name in ("date", measure)}
     bad_date = cols["date"].isNull()
     no_language = F.coalesce(F.trim(F.col("language")), F.lit("")) == ""
     bad_measure = cols[measure].isNull()
@@ -283,12 +277,11 @@ def feed_quality(feed: str, raw: DataFrame) -> DataFrame:
     """
     specs = PARSED_COLUMNS[feed]
     typed = FEED_COLUMNS[feed]()
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs = ["count(1) AS rows"]
     for name, clean_name in specs.items():
-        raw_col = F.col(name)
-        aggs.append(F.count_if(raw_col.isNull()).alias(f"{name}__null"))
-        aggs.append(F.count_if(raw_col.isNotNull() & typed[clean_name].isNull()).alias(f"{name}__bad"))
-    wide = raw.agg(*aggs)
+        aggs.append(f"count_if({name} IS NULL) AS {name}__null")
+        aggs.append(f"count_if({name} IS NOT NULL AND ({typed[clean_name]}) IS NULL) AS {name}__bad")
+    wide = sql_over(raw.sparkSession, f"SELECT {', '.join(aggs)} FROM {{raw}}", raw=raw)
     stacked = F.stack(
         F.lit(len(specs)),
         *[x for name in specs for x in (F.lit(name), F.col(f"{name}__null"), F.col(f"{name}__bad"))],

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staffcast.functions.sql import sql_over
 from staffcast.operators.windows import SEGMENT_KEYS
 
 TEST_SHARE = 0.2
@@ -83,29 +84,45 @@ def _pairs(p: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(p) for j in range(i, p)]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def comoments(train: DataFrame, features: list[str], target: str | None, keys: list[str]) -> DataFrame:
     """Centred co-moments per group: ``n``, means, upper-triangle ``sxx`` and ``sxy``, ``syy``.
 
     Two aggregation passes: means first, then sums of centred products, which
     keeps the sums well conditioned when features differ by orders of magnitude.
+    The p(p+1)/2 product sums are generated as one SQL statement.
     """
+    if not keys:
+        raise ValueError("comoments needs at least one grouping key")
+    spark = train.sparkSession
     cols = list(features) + ([target] if target else [])
-    means = train.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m__{c}") for c in cols]
+    key_list = ", ".join(_q(k) for k in keys)
+    group = f"GROUP BY {key_list}"
+    select_keys = f"{key_list}, "
+    means_sql = (
+        f"SELECT {select_keys}count(1) AS n, "
+        + ", ".join(f"avg({_q(c)}) AS {_q('m__' + c)}" for c in cols)
+        + f" FROM {{train}} {group}"
     )
-    joined = train.join(means, keys) if keys else train.crossJoin(F.broadcast(means))
-    centred = {c: F.col(c) - F.col(f"m__{c}") for c in cols}
-    p = len(features)
-    sxx = [F.sum(centred[features[i]] * centred[features[j]]) for i, j in _pairs(p)]
-    aggs = [F.first("n").alias("n"), F.array(*[F.first(f"m__{c}") for c in features]).alias("x_mean")]
-    aggs.append(F.array(*sxx).alias("sxx"))
+    means = sql_over(spark, means_sql, train=train)
+    joined = train.join(means, keys)
+    centred = {c: f"({_q(c)} - {_q('m__' + c)})" for c in cols}
+    sxx = ", ".join(f"sum({centred[features[i]]} * {centred[features[j]]})" for i, j in _pairs(len(features)))
+    parts = [
+        "first(n) AS n",
+        "array(" + ", ".join(f"first({_q('m__' + c)})" for c in features) + ") AS x_mean",
+        f"array({sxx}) AS sxx",
+    ]
     if target:
-        aggs += [
-            F.first(f"m__{target}").alias("y_mean"),
-            F.array(*[F.sum(centred[f] * centred[target]) for f in features]).alias("sxy"),
-            F.sum(centred[target] * centred[target]).alias("syy"),
+        parts += [
+            f"first({_q('m__' + target)}) AS y_mean",
+            "array(" + ", ".join(f"sum({centred[f]} * {centred[target]})" for f in features) + ") AS sxy",
+            f"sum({centred[target]} * {centred[target]}) AS syy",
         ]
-    return joined.groupBy(*keys).agg(*aggs)
+    return sql_over(spark, f"SELECT {select_keys}{', '.join(parts)} FROM {{joined}} {group}", joined=joined)
 
 
 def _unpack(upper: list[float], p: int) -> np.ndarray:
@@ -256,11 +273,13 @@ def fit_pca(train: DataFrame, features: list[str], keys: list[str] | None = None
     so that its largest-magnitude loading is positive.
     """
     keys = keys if keys is not None else SEGMENT_KEYS
-    sd = {f: F.stddev_pop(f) for f in features}
-    scales = train.groupBy(*keys).agg(
-        F.array(*[F.when(sd[f].isNull() | (sd[f] == 0), F.lit(1.0)).otherwise(sd[f]) for f in features]).alias(
-            "scales"
-        )
+    sds = ", ".join(
+        f"CASE WHEN coalesce(stddev_pop({_q(f)}), 0) = 0 THEN 1.0D ELSE stddev_pop({_q(f)}) END" for f in features
+    )
+    key_list = ", ".join(_q(k) for k in keys)
+    scales = sql_over(
+        train.sparkSession,
+        f"SELECT {key_list}, array({sds}) AS scales FROM {{train}} GROUP BY {key_list}", train=train
     )
     moments = comoments(train, features, None, keys).join(scales, keys).withColumnRenamed("x_mean", "means")
     schema = T.StructType(

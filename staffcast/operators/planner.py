@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffcast.functions.parse import decimal_or_null, parse_week_header
+from staffcast.functions.parse import decimal_sql, parse_week_header
 
 HEADER_ROW = 3
 FIRST_METRIC_ROW = 4
@@ -106,29 +106,22 @@ def week_columns(cells: DataFrame) -> DataFrame:
     )
 
 
-def metric_family(label: Column) -> Column:
-    """The longest family name contained in the label, else NULL."""
-    ordered = sorted(FAMILIES, key=len, reverse=True)
-    expr = None
-    for fam in ordered:
-        expr = F.when(label.contains(fam), F.lit(fam)) if expr is None else expr.when(label.contains(fam), F.lit(fam))
-    return expr
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _first_contained(label: Column, options: list[str]) -> Column:
-    expr = None
-    for opt in options:
-        expr = F.when(label.contains(opt), F.lit(opt)) if expr is None else expr.when(label.contains(opt), F.lit(opt))
-    return expr
+def _first_contained_sql(label: str, options: list[str]) -> str:
+    whens = " ".join(f"WHEN contains({label}, {_sql_str(o)}) THEN {_sql_str(o)}" for o in options)
+    return f"CASE {whens} END"
 
 
-def label_dimensions(label: Column) -> dict[str, Column]:
-    """Location, level and account parsed out of a label; case matters."""
+def label_dimensions_sql(label: str = "label") -> dict[str, str]:
+    """Metric (the longest family contained), location, level and account of a label; case matters."""
     return {
-        "metric": metric_family(label),
-        "location": F.regexp_extract(label, r"^(USD|Global|Combined)( |$)", 1),
-        "level": _first_contained(label, LEVELS),
-        "account": _first_contained(label, ACCOUNTS),
+        "metric": _first_contained_sql(label, sorted(FAMILIES, key=len, reverse=True)),
+        "location": f"nullif(regexp_extract({label}, '^(USD|Global|Combined)( |$)', 1), '')",
+        "level": _first_contained_sql(label, LEVELS),
+        "account": _first_contained_sql(label, ACCOUNTS),
     }
 
 
@@ -136,13 +129,13 @@ def planner_long(cells: DataFrame) -> DataFrame:
     """One numeric value per sheet row and week, tagged with metric and dimensions."""
     values = (
         cells.where((F.col("row") >= FIRST_METRIC_ROW) & (F.col("col") >= FIRST_WEEK_COL))
-        .select("file", "sheet", "row", "col", decimal_or_null(F.regexp_replace("value", ",", "")).alias("value"))
+        .select("file", "sheet", "row", "col", F.expr(decimal_sql("regexp_replace(`value`, ',', '')")).alias("value"))
         .where(F.col("value").isNotNull())
         .dropDuplicates(["file", "sheet", "row", "col"])
     )
     labels = row_labels(cells)
-    dims = label_dimensions(F.col("label"))
-    labelled = labels.withColumns(dims).where(F.col("metric").isNotNull())
+    dims = label_dimensions_sql("label")
+    labelled = labels.selectExpr("*", *[f"{sql} AS {name}" for name, sql in dims.items()]).where("metric IS NOT NULL")
     return (
         values.join(labelled, ["file", "sheet", "row"])
         .join(week_columns(cells), ["file", "sheet", "col"])
@@ -153,7 +146,7 @@ def planner_long(cells: DataFrame) -> DataFrame:
             "col",
             "label",
             "metric",
-            F.when(F.col("location") != "", F.col("location")).alias("location"),
+            "location",
             "level",
             "account",
             "week_of",

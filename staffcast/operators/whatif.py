@@ -343,10 +343,11 @@ def pca_projection(rows: DataFrame, pca: DataFrame) -> DataFrame:
 def staffing_pcr(projection: DataFrame, pca: DataFrame) -> DataFrame:
     """Per segment: staffing regressed on component scores, with train and test fit.
 
-    Scores are padded to 36 columns; padding columns are constant zero and get
-    no weight from the minimum-norm solve, so one grouped fit covers every k.
+    Scores are padded to the largest k of any segment; padding columns are
+    constant zero and get no weight from the minimum-norm solve, so one grouped
+    fit covers every k.
     """
-    p = len(FEATURES)
+    p = max(int(pca.agg(F.max("k")).first()[0] or 0), 1)
     padded = projection.select(
         *SEGMENT_KEYS, "split", "staffing",
         *[F.coalesce(F.get(F.col("scores"), i), F.lit(0.0)).alias(f"s{i}") for i in range(p)],

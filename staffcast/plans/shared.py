@@ -1,28 +1,30 @@
 """Intermediate tables shared by the jobs of one Spark application.
 
 The datamart and the feature rows feed many jobs. Each is computed once per
-application and input folder and cut from its lineage with a reliable
-``checkpoint()`` into the session's shared checkpoint folder, so later jobs
-start from stored files: their plans stay small, and a lost executor re-reads
-the files instead of recomputing the whole chain.
+application and input folder and written as a Parquet table under the session's
+shared checkpoint folder, then read back: later jobs start from stored files,
+their plans stay small, scans prune columns and push filters down, and a lost
+executor re-reads files instead of recomputing the whole chain.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffcast.session import checkpoint_dir
+from staffcast.session import work_dir
 
 _TABLES: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def shared_table(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()`` checkpointed once per application, input folder and table name."""
-    checkpoint_dir(spark)
+    """``build()`` stored once per application, input folder and table name."""
     key = (spark.sparkContext.applicationId, os.path.abspath(root), name)
     if key not in _TABLES:
-        _TABLES[key] = build().checkpoint(eager=True)
+        path = work_dir(spark, "shared", spark.sparkContext.applicationId, name, uuid.uuid4().hex)
+        build().write.mode("overwrite").parquet(path)
+        _TABLES[key] = spark.read.parquet(path)
     return _TABLES[key]

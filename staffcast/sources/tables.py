@@ -151,12 +151,28 @@ def table_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
+_STORED_SCHEMAS: dict[tuple[str, float], T.StructType] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Schema of a stored table, inferred once per path and modification time."""
+    try:
+        stamp = os.stat(path).st_mtime
+    except OSError:
+        stamp = 0.0
+    key = (path, stamp)
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one Parquet input table under ``root`` and conform it to its schema.
 
     Tables without a declared schema are read as stored.
     """
-    df = spark.read.parquet(table_path(root, table))
+    path = table_path(root, table)
+    df = spark.read.schema(_stored_schema(spark, path)).parquet(path)
     if table in FEED_SCHEMAS:
         return conform(df, table)
     return df
