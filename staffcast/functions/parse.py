@@ -125,3 +125,30 @@ def safe_div(num: Column, den: Column) -> Column:
 def utc_date(ts: str) -> Column:
     """Calendar day of an instant in UTC, whatever the session time zone."""
     return F.expr(f"to_date(convert_timezone(current_timezone(), 'UTC', CAST({_ref(ts)} AS TIMESTAMP_NTZ)))")
+
+
+def classify_level(c: str) -> Column:
+    """``L3``, ``L4`` or ``L5``: the first one the text contains, ignoring case; else ``Other``."""
+    t = f"upper({_ref(c)})"
+    return F.expr(
+        f"CASE WHEN contains({t}, 'L3') THEN 'L3' WHEN contains({t}, 'L4') THEN 'L4' "
+        f"WHEN contains({t}, 'L5') THEN 'L5' ELSE 'Other' END"
+    )
+
+
+def parse_level_location(c: str) -> tuple[Column, Column]:
+    """Level and location of an assumption label such as ``USD OCC Assumptions (L4):``.
+
+    Level is the text in the first parentheses when it is L3, L4 or L5; location
+    is ``USD`` if the label contains it, else ``Global`` if it contains that,
+    else NULL. Without parentheses both are NULL.
+    """
+    ref = _ref(c)
+    inside = f"regexp_extract({ref}, '[(]([^)]*)[)]', 1)"
+    has_parens = f"{ref} RLIKE '[(][^)]*[)]'"
+    level = F.expr(f"CASE WHEN {has_parens} AND {inside} IN ('L3', 'L4', 'L5') THEN {inside} END")
+    location = F.expr(
+        f"CASE WHEN NOT ({has_parens}) THEN NULL WHEN contains({ref}, 'USD') THEN 'USD' "
+        f"WHEN contains({ref}, 'Global') THEN 'Global' END"
+    )
+    return level, location

@@ -303,3 +303,15 @@ def standardise(x: Column, means: Column, scales: Column) -> Column:
 def project(z: Column, loadings: Column) -> Column:
     """Component scores: the dot product of ``z`` with each loading vector."""
     return F.transform(loadings, lambda comp: array_dot(comp, z))
+
+
+def reconstruct(scores: Column, loadings: Column, means: Column, scales: Column) -> Column:
+    """Map component scores back to feature units: ``scores . loadings * scales + means``."""
+    n = F.size(means)
+    z = F.transform(
+        F.sequence(F.lit(0), n - 1),
+        lambda j: F.aggregate(
+            F.zip_with(scores, loadings, lambda s, comp: s * F.get(comp, j)), F.lit(0.0), lambda acc, v: acc + v
+        ),
+    )
+    return F.zip_with(F.zip_with(z, scales, lambda a, s: a * s), means, lambda a, m: a + m)

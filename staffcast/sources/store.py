@@ -64,3 +64,27 @@ def append_accuracy_log(metrics: DataFrame, path: str, run_ts) -> DataFrame:
 
 def path_join(*parts: str) -> str:
     return os.path.join(*parts)
+
+
+# Column names of datamart exports, mapped to the library's names.
+DATAMART_EXPORT_NAMES = {
+    "startDate per day": "date", "Language": "language", "USD": "location", "Req Media": "media",
+    "Level": "level", "ABNs": "abns", "Calls": "calls", "Q2": "q2", "Loaded AHT": "aht", "ABN %": "abn_pct",
+    "Met": "met", "Missed": "missed", "Demand": "demand", "Occ Assumption": "occ_assumption",
+    "Requirement": "requirement", "Staffing": "staffing", "Occupancy Rate": "occupancy",
+    "Staffing Diff": "staffing_diff",
+}
+
+
+def read_datamart(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Load a stored datamart (Parquet, or CSV with a header row), renaming export column names."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("inferSchema", False)
+    df = reader.load(path)
+    renamed = df.withColumnsRenamed({k: v for k, v in DATAMART_EXPORT_NAMES.items() if k in df.columns})
+    numeric = [c for c in DATAMART_EXPORT_NAMES.values() if c in renamed.columns
+               and c not in ("date", "language", "location", "media", "level")]
+    return renamed.withColumns(
+        {c: F.col(c).try_cast("double") for c in numeric} | ({"date": F.col("date").cast("date")} if "date" in renamed.columns else {})
+    )

@@ -160,3 +160,32 @@ def test_planner_rollup_blanks_on_missing_leaf(spark):
     assert vol[("Global", "Combined")] is None  # Global L5 is missing
     assert vol[("Combined", "L3")] == 2000.0
     assert vol[("Combined", "Combined")] is None
+
+
+def test_classify_level_and_label_parts(spark):
+    from staffcast.functions.parse import classify_level, parse_level_location
+
+    df = spark.createDataFrame([("l4 - msi",), ("L5 - All Call",), ("Standard",)], "t string")
+    assert [r[0] for r in df.select(classify_level("t")).collect()] == ["L4", "L5", "Other"]
+    labels = spark.createDataFrame(
+        [("USD OCC Assumptions (L4):",), ("Global OCC Assumptions (Combined):",), ("USD OCC",)], "t string"
+    )
+    level, location = parse_level_location("t")
+    got = [tuple(r) for r in labels.select(level, location).collect()]
+    assert got == [("L4", "USD"), (None, "Global"), (None, None)]
+
+
+def test_pca_round_trip(spark):
+    import numpy as np
+
+    from staffcast.operators.models import project, reconstruct, standardise
+
+    rng = np.random.default_rng(1)
+    q, _ = np.linalg.qr(rng.normal(size=(4, 4)))
+    x = [1.0, 2.0, 3.0, 4.0]
+    means, scales = [0.5, 1.0, 1.5, 2.0], [1.0, 2.0, 0.5, 4.0]
+    df = spark.createDataFrame([(x, q.T.tolist(), means, scales)],
+                               "x array<double>, l array<array<double>>, m array<double>, s array<double>")
+    z = standardise(F.col("x"), F.col("m"), F.col("s"))
+    back = df.select(reconstruct(project(z, F.col("l")), F.col("l"), F.col("m"), F.col("s"))).first()[0]
+    assert back == pytest.approx(x)
