@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffcast.functions.parse import safe_div
+from staffcast.functions.sql import sql_over
 from staffcast.operators.windows import SEGMENT_KEYS, segment_by_date
 
 KEYS = ["date", *SEGMENT_KEYS]
@@ -149,18 +150,28 @@ def ratio_features(dm: DataFrame) -> DataFrame:
 
 
 def impute_segment_mean(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace NULL and non-finite values with the segment's mean of the finite ones."""
+    """Replace NULL and non-finite values with the segment's mean of the finite ones.
+
+    The segment means are one grouped aggregate joined back on the segment keys.
+    """
     finite = {
-        c: F.when(F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != F.lit(float("inf"))), F.col(c))
+        c: f"CASE WHEN isnan(`{c}`) OR abs(`{c}`) = double('inf') THEN NULL ELSE CAST(`{c}` AS DOUBLE) END"
         for c in cols
     }
-    cleaned = df.withColumns({c: e.cast("double") for c, e in finite.items()})
-    means = cleaned.groupBy(*SEGMENT_KEYS).agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
-    return (
-        cleaned.join(means, SEGMENT_KEYS)
-        .withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in cols})
-        .drop(*[f"_mean_{c}" for c in cols])
+    others = [f"`{c}`" for c in df.columns if c not in finite]
+    cleaned = df.selectExpr(*others, *[f"{e} AS `{c}`" for c, e in finite.items()])
+    means = sql_over(
+        df.sparkSession,
+        "SELECT " + ", ".join(f"`{k}`" for k in SEGMENT_KEYS) + ", "
+        + ", ".join(f"avg(`{c}`) AS `_mean_{c}`" for c in cols)
+        + " FROM {cleaned} GROUP BY " + ", ".join(f"`{k}`" for k in SEGMENT_KEYS),
+        cleaned=cleaned,
     )
+    joined = cleaned.join(means, SEGMENT_KEYS)
+    return joined.selectExpr(
+        *[f"`{c}`" for c in df.columns if c not in finite],
+        *[f"coalesce(`{c}`, `_mean_{c}`) AS `{c}`" for c in cols],
+    ).select(*df.columns)
 
 
 def feature_matrix(dm: DataFrame) -> DataFrame:

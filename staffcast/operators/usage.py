@@ -132,14 +132,21 @@ def sessions(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
 
 
 def tool_visits(events: DataFrame, gap_seconds: int = GAP_SECONDS, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """One row per unbroken stay in a tool within a session.
+    """One row per unbroken stay in a tool within a session, from the raw usage log."""
+    sessioned = assign_sessions(dedup_events(events), gap_seconds, chunk_seconds)
+    return visits_from_sessioned(sessioned, gap_seconds, chunk_seconds)
+
+
+def visits_from_sessioned(sessioned: DataFrame, gap_seconds: int = GAP_SECONDS,
+                          chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Tool visits from events that already carry ``session_no``.
 
     An event without a tool inherits the last tool seen in its session. Visits
     are runs of equal (inherited) tools. Both steps use the same two-level scan
     as sessionizing: runs are found within (user, chunk), and the tool carried
     into a chunk comes from per-chunk summaries.
     """
-    sessioned = _chunked(assign_sessions(dedup_events(events), gap_seconds, chunk_seconds), chunk_seconds)
+    sessioned = _chunked(sessioned.select("event_id", "user", "ts", "tool", "is_end", "session_no"), chunk_seconds)
     sess = sessions_from_events(sessioned.drop("chunk"), gap_seconds).select(
         "user", "session_no", F.col("ended_at").alias("session_ended_at"), F.col("end_reason").alias("session_end")
     )

@@ -20,6 +20,32 @@ def feature_rows(spark: SparkSession, root: str) -> DataFrame:
     return shared_table(spark, root, "feature_rows", lambda: W.pca_rows(daily_datamart(spark, root)))
 
 
+def _model(spark: SparkSession, root: str, name: str, fit) -> DataFrame:
+    """A fitted model table, stored once per application and read back by every job that scores with it."""
+    return shared_table(spark, root, f"model_{name}", fit)
+
+
+def pca_model(spark: SparkSession, root: str) -> DataFrame:
+    return _model(spark, root, "segment_pca", lambda: W.segment_pca(feature_rows(spark, root)))
+
+
+def pcr_model(spark: SparkSession, root: str) -> DataFrame:
+    rows, pca = feature_rows(spark, root), pca_model(spark, root)
+    return _model(spark, root, "staffing_pcr", lambda: W.staffing_pcr(W.pca_projection(rows, pca), pca))
+
+
+def requirement_models(spark: SparkSession, root: str) -> DataFrame:
+    return _model(spark, root, "requirement", lambda: W.requirement_model(daily_datamart(spark, root)))
+
+
+def demand_models(spark: SparkSession, root: str) -> DataFrame:
+    return _model(spark, root, "demand_requirement", lambda: W.demand_requirement_model(daily_datamart(spark, root)))
+
+
+def service_level_models(spark: SparkSession, root: str) -> DataFrame:
+    return _model(spark, root, "service_level", lambda: W.service_level_model(daily_datamart(spark, root)))
+
+
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Reproducible 80/20 train/test assignment per segment."""
     return M.holdout_split(daily_datamart(spark, root)).select(*KEYS, "split")
@@ -38,17 +64,17 @@ def segment_scaler(spark: SparkSession, root: str) -> DataFrame:
 
 def service_level_model(spark: SparkSession, root: str) -> DataFrame:
     """Per-segment service-level model with held-out error."""
-    return W.service_level_model(daily_datamart(spark, root))
+    return service_level_models(spark, root)
 
 
 def requirement_model(spark: SparkSession, root: str) -> DataFrame:
     """Per-segment requirement models in demand and calls forms."""
-    return W.requirement_model(daily_datamart(spark, root))
+    return requirement_models(spark, root)
 
 
 def demand_requirement_model(spark: SparkSession, root: str) -> DataFrame:
     """Per-segment requirement on standardised demand, time split."""
-    return W.demand_requirement_model(daily_datamart(spark, root))
+    return demand_models(spark, root)
 
 
 def kpi_models(spark: SparkSession, root: str) -> DataFrame:
@@ -58,46 +84,43 @@ def kpi_models(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_pca(spark: SparkSession, root: str) -> DataFrame:
     """Per-segment principal components of the standardised 36 features."""
-    return W.segment_pca(feature_rows(spark, root))
+    return pca_model(spark, root)
 
 
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
     """Component scores of every feature row."""
-    rows = feature_rows(spark, root)
-    return W.pca_projection(rows, W.segment_pca(rows)).select(*KEYS, "split", "scores")
+    return W.pca_projection(feature_rows(spark, root), pca_model(spark, root)).select(*KEYS, "split", "scores")
 
 
 def staffing_pcr_model(spark: SparkSession, root: str) -> DataFrame:
     """Per-segment principal-component regression of staffing."""
-    rows = feature_rows(spark, root)
-    pca = W.segment_pca(rows)
-    return W.staffing_pcr(W.pca_projection(rows, pca), pca)
+    return pcr_model(spark, root)
 
 
 def service_level_what_if(spark: SparkSession, root: str) -> DataFrame:
     """Service level per segment at requested queue times and abandon rates."""
     t = Inputs(spark, root)
-    return W.service_level_what_if(W.service_level_model(daily_datamart(spark, root)), t.point_requests)
+    return W.service_level_what_if(service_level_models(spark, root), t.point_requests)
 
 
 def requirement_what_if(spark: SparkSession, root: str) -> DataFrame:
     """Required FTEs per segment for requested inputs and sensitivities."""
     t = Inputs(spark, root)
     dm = daily_datamart(spark, root)
-    return W.requirement_what_if(dm, W.requirement_model(dm), t.point_requests)
+    return W.requirement_what_if(dm, requirement_models(spark, root), t.point_requests)
 
 
 def requirement_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Every datamart day scored by its segment's requirement models."""
     dm = daily_datamart(spark, root)
-    return W.requirement_scoring(dm, W.requirement_model(dm))
+    return W.requirement_scoring(dm, requirement_models(spark, root))
 
 
 def period_forecast(spark: SparkSession, root: str) -> DataFrame:
     """FTE forecast over requested periods per segment, against actuals."""
     t = Inputs(spark, root)
     dm = daily_datamart(spark, root)
-    return W.period_forecast(dm, W.demand_requirement_model(dm), t.period_requests)
+    return W.period_forecast(dm, demand_models(spark, root), t.period_requests)
 
 
 def calls_per_fte_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +131,7 @@ def calls_per_fte_sweep(spark: SparkSession, root: str) -> DataFrame:
 def kpi_impact_what_if(spark: SparkSession, root: str) -> DataFrame:
     """Required FTEs when calls, queue time and abandon rate move together."""
     dm = daily_datamart(spark, root)
-    return W.kpi_impact(dm, W.requirement_model(dm))
+    return W.kpi_impact(dm, requirement_models(spark, root))
 
 
 def week_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -121,16 +144,13 @@ def week_profile(spark: SparkSession, root: str) -> DataFrame:
 def feature_shock_what_if(spark: SparkSession, root: str) -> DataFrame:
     """Predicted staffing when one feature of a week's profile is scaled."""
     t = Inputs(spark, root)
-    rows = feature_rows(spark, root)
-    pca = W.segment_pca(rows)
-    pcr = W.staffing_pcr(W.pca_projection(rows, pca), pca)
-    return W.feature_shock(rows, pca, pcr, t.shock_requests)
+    return W.feature_shock(feature_rows(spark, root), pca_model(spark, root), pcr_model(spark, root), t.shock_requests)
 
 
 def adjusted_loadings(spark: SparkSession, root: str) -> DataFrame:
     """Component loadings with each shock request's feature scaled."""
     t = Inputs(spark, root)
-    return W.adjusted_loadings(W.segment_pca(feature_rows(spark, root)), t.shock_requests)
+    return W.adjusted_loadings(pca_model(spark, root), t.shock_requests)
 
 
 __all__ = ["SEGMENT_KEYS", "seg_ops"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staffcast.operators import usage as ops
+from staffcast.plans.shared import shared_table
 from staffcast.sources.tables import Inputs
 
 
@@ -12,6 +13,11 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).usage_events
 
 
+def sessioned_events(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicated events with their session number, stored once per application."""
+    return shared_table(spark, root, "sessioned_events", lambda: ops.assign_sessions(ops.dedup_events(_events(spark, root))))
+
+
 def usage_events_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each usage event once, at its first arrival."""
     return ops.dedup_events(_events(spark, root))
@@ -19,12 +25,12 @@ def usage_events_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def usage_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions per user by the 195-second idle limit or logout."""
-    return ops.sessions(_events(spark, root))
+    return ops.sessions_from_events(sessioned_events(spark, root))
 
 
 def tool_visits(spark: SparkSession, root: str) -> DataFrame:
     """Unbroken stays in a tool within each session."""
-    return ops.tool_visits(_events(spark, root))
+    return ops.visits_from_sessioned(sessioned_events(spark, root))
 
 
 def idle_status(spark: SparkSession, root: str) -> DataFrame:
@@ -34,12 +40,12 @@ def idle_status(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_tool_usage(spark: SparkSession, root: str) -> DataFrame:
     """Daily visits, users, time and sessions per tool."""
-    return ops.daily_tool_usage(ops.tool_visits(_events(spark, root)))
+    return ops.daily_tool_usage(ops.visits_from_sessioned(sessioned_events(spark, root)))
 
 
 def user_usage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-user session counts, time, logouts and tools."""
-    return ops.user_usage_summary(ops.sessions(_events(spark, root)))
+    return ops.user_usage_summary(ops.sessions_from_events(sessioned_events(spark, root)))
 
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
