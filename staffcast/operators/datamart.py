@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffcast.functions.parse import language_code, safe_div
-from staffcast.operators.feeds import CALL_KEYS, SEGMENT_KEYS, first_hybrid_line
+from staffcast.operators.feeds import CALL_KEYS, first_hybrid_line
 from staffcast.operators.windows import by_segment
 
 STAFF_KEYS = ["date", "language", "location", "level"]
@@ -171,13 +171,3 @@ def duplicate_keys(dm: DataFrame) -> DataFrame:
 def select_media(dm: DataFrame, media: str) -> DataFrame:
     return dm.where(F.col("media") == media)
 
-
-__all__ = [
-    "DATAMART_COLUMNS",
-    "SEGMENT_KEYS",
-    "approx_staffing_percentiles",
-    "build_datamart",
-    "daily_staffing_totals",
-    "duplicate_keys",
-    "low_staffing_threshold",
-]

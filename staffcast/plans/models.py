@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.operators import models as M
-from staffcast.operators import segments as seg_ops
 from staffcast.operators import whatif as W
 from staffcast.operators.features import KEYS
-from staffcast.operators.windows import SEGMENT_KEYS
 from staffcast.plans.datamart import daily_datamart
 from staffcast.plans.shared import shared_table
 from staffcast.sources.tables import Inputs
@@ -152,5 +150,3 @@ def adjusted_loadings(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return W.adjusted_loadings(pca_model(spark, root), t.shock_requests)
 
-
-__all__ = ["SEGMENT_KEYS", "seg_ops"]
