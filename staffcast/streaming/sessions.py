@@ -41,6 +41,7 @@ _OUT = T.StructType(
 )
 _STATE = T.StructType(
     [
+        T.StructField("summary", T.StringType()),
         T.StructField("pending", T.StringType()),
         T.StructField("next_session", T.LongType()),
     ]
@@ -50,34 +51,92 @@ _STATEFUL_OPERATOR = 0
 SESSION_COLUMNS = ["user", "session_no", "started_at", "ended_at", "seconds", "events", "tools_used", "end_reason"]
 
 
-def split_sessions(events: list[tuple[int, int, str | None, bool]], gap_us: int) -> list[list[tuple]]:
-    """Split one user's (ts_us, event_id, tool, is_end) events, sorted, into sessions."""
-    out: list[list[tuple]] = []
-    prev = None
+class Session:
+    """A session's first event time, size, tools and last event.
+
+    ``raw`` holds the events added one by one; a session restored from state
+    starts from a folded summary of earlier events and has no raw events yet.
+    """
+
+    __slots__ = ("start", "count", "tools", "last", "raw", "folded_part")
+
+    def __init__(self, start: int, count: int, tools: set[str], last: tuple):
+        self.start, self.count, self.tools, self.last = start, count, set(tools), tuple(last)
+        self.raw: list[tuple] = []
+        self.folded_part: tuple | None = None
+
+    @classmethod
+    def of(cls, ev: tuple) -> Session:
+        s = cls(ev[0], 1, {ev[2]} if ev[2] is not None else set(), ev)
+        s.raw.append(ev)
+        return s
+
+    def add(self, ev: tuple) -> None:
+        self.count += 1
+        if ev[2] is not None:
+            self.tools.add(ev[2])
+        self.last = ev
+        self.raw.append(ev)
+
+    def continues(self, ev: tuple, gap_us: int) -> bool:
+        return not self.last[3] and ev[0] - self.last[0] <= gap_us
+
+    def fold_before(self, watermark_us: int) -> Session | None:
+        """Summary of this session's events behind the watermark (its final prefix), if any."""
+        out = Session(*self.folded_part) if self.folded_part else None
+        for ev in self.raw:
+            if ev[0] >= watermark_us:
+                break
+            if out is None:
+                out = Session(ev[0], 1, {ev[2]} if ev[2] is not None else set(), ev)
+            else:
+                out.count += 1
+                if ev[2] is not None:
+                    out.tools.add(ev[2])
+                out.last = ev
+        return out
+
+    def to_json(self) -> str:
+        return json.dumps([self.start, self.count, sorted(self.tools), list(self.last)])
+
+    @classmethod
+    def from_json(cls, text: str) -> Session:
+        start, count, tools, last = json.loads(text)
+        s = cls(start, count, set(tools), tuple(last))
+        s.folded_part = (start, count, set(tools), tuple(last))
+        return s
+
+
+def split_sessions(events: list[tuple], gap_us: int, head: Session | None = None) -> list[Session]:
+    """Sessions of one user's (ts_us, event_id, tool, is_end) events, sorted.
+
+    ``head`` is the summary of an open session's earlier events, which all come
+    before ``events``.
+    """
+    out: list[Session] = [head] if head is not None else []
     for ev in events:
-        if prev is None or prev[3] or ev[0] - prev[0] > gap_us:
-            out.append([])
-        out[-1].append(ev)
-        prev = ev
+        if out and out[-1].continues(ev, gap_us):
+            out[-1].add(ev)
+        else:
+            out.append(Session.of(ev))
     return out
 
 
-def session_record(user: str, session_no: int, evs: list[tuple], gap_us: int) -> dict:
-    last = evs[-1]
-    manual = bool(last[3])
+def session_record(user: str, session_no: int, s: Session, gap_us: int) -> dict:
+    manual = bool(s.last[3])
     return {
         "user": user,
         "session_no": session_no,
-        "started_us": evs[0][0],
-        "ended_us": last[0] if manual else last[0] + gap_us,
-        "events": len(evs),
-        "tools_used": sorted({e[2] for e in evs if e[2] is not None}),
+        "started_us": s.start,
+        "ended_us": s.last[0] if manual else s.last[0] + gap_us,
+        "events": s.count,
+        "tools_used": sorted(s.tools),
         "end_reason": "manual" if manual else "timeout",
     }
 
 
-def _closable(evs: list[tuple], watermark_us: int, gap_us: int) -> bool:
-    last = evs[-1]
+def _closable(s: Session, watermark_us: int, gap_us: int) -> bool:
+    last = s.last
     return last[0] < watermark_us if last[3] else last[0] + gap_us < watermark_us
 
 
@@ -86,10 +145,10 @@ def _make_updater(gap_seconds: int):
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = key[0]
-        pending: list[tuple] = []
-        next_session = 1
+        head, pending, next_session = None, [], 1
         if state.exists:
-            stored_pending, next_session = state.get
+            summary, stored_pending, next_session = state.get
+            head = Session.from_json(summary) if summary else None
             pending = [tuple(e) for e in json.loads(stored_pending)]
         if not state.hasTimedOut:
             for pdf in batches:
@@ -100,16 +159,21 @@ def _make_updater(gap_seconds: int):
                 )
         pending.sort(key=lambda e: (e[0], e[1]))
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        sessions = split_sessions(pending, gap_us)
+        sessions = split_sessions(pending, gap_us, head)
         done = []
         while sessions and _closable(sessions[0], watermark_us, gap_us):
             done.append(session_record(user, next_session, sessions.pop(0), gap_us))
             next_session += 1
         if sessions:
-            rest = [e for s in sessions for e in s]
-            state.update((json.dumps(rest), next_session))
-            first = sessions[0][-1]
-            close_us = first[0] if first[3] else first[0] + gap_us
+            # Events behind the watermark gain no new neighbours, so their session
+            # boundaries are final. Only the first open session can hold such
+            # events; they are folded into its summary, and newer events are kept
+            # one by one, which bounds the state by the watermark delay.
+            folded = sessions[0].fold_before(watermark_us)
+            keep = [e for s in sessions for e in s.raw if e[0] >= watermark_us]
+            state.update((folded.to_json() if folded else None, json.dumps(keep), next_session))
+            last = sessions[0].last
+            close_us = last[0] if last[3] else last[0] + gap_us
             state.setTimeoutTimestamp(close_us // 1000 + 1)
         else:
             state.remove()
@@ -165,15 +229,19 @@ def drain_open_sessions(spark: SparkSession, checkpoint: str, gap_seconds: int =
     def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for user, pending, next_session in zip(pdf["user"], pdf["pending"], pdf["next_session"]):
+            for user, summary, pending, next_session in zip(
+                pdf["user"], pdf["summary"], pdf["pending"], pdf["next_session"]
+            ):
+                head = Session.from_json(summary) if isinstance(summary, str) else None
                 evs = sorted((tuple(e) for e in json.loads(pending)), key=lambda e: (e[0], e[1]))
-                for i, s in enumerate(split_sessions(evs, gap_us)):
+                for i, s in enumerate(split_sessions(evs, gap_us, head)):
                     rows.append(session_record(user, int(next_session) + i, s, gap_us))
             yield pd.DataFrame(rows, columns=[f.name for f in _OUT.fields])
 
     held = F.col("value.groupState")
     flat = state.select(
-        F.col("key.user").alias("user"), held["pending"].alias("pending"), held["next_session"].alias("next_session")
+        F.col("key.user").alias("user"), held["summary"].alias("summary"), held["pending"].alias("pending"),
+        held["next_session"].alias("next_session"),
     ).where(
         F.col("pending").isNotNull()
     )
