@@ -22,8 +22,11 @@ from staffcast.operators.windows import SEGMENT_KEYS
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.7
-# Relative eigenvalue cut-off below which a direction counts as collinear.
+# Eigenvalue of the correlation matrix, relative to the largest, below which a
+# direction counts as collinear.
 RANK_TOLERANCE = 1e-10
+# Spread of a feature, relative to the widest one, below which it counts as constant.
+CONSTANT_TOLERANCE = 1e-13
 
 
 # ---------------------------------------------------------------- splits
@@ -135,19 +138,32 @@ def _unpack(upper: list[float], p: int) -> np.ndarray:
 def min_norm_solve(sxx: np.ndarray, sxy: np.ndarray) -> np.ndarray:
     """Minimum-norm solution of the normal equations ``sxx b = sxy``.
 
-    Directions whose eigenvalue is below ``RANK_TOLERANCE`` times the largest
-    are treated as collinear and get no weight, as a least-squares solver with a
-    rank cut-off would do.
+    Rank is judged on the correlation-scaled matrix, so features measured on
+    very different scales (demand in the tens of thousands, shares below one)
+    are not mistaken for collinear. Constant features get coefficient 0. When
+    features are truly collinear, the solution is projected off the null space
+    in original units, which makes it the minimum-norm least-squares solution.
     """
-    if sxx.size == 0:
-        return np.zeros(0)
-    vals, vecs = np.linalg.eigh(sxx)
-    top = vals.max() if vals.size else 0.0
-    if top <= 0:
-        return np.zeros(sxx.shape[0])
-    keep = vals > RANK_TOLERANCE * top
+    p = sxx.shape[0]
+    beta = np.zeros(p)
+    if p == 0:
+        return beta
+    d = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
+    if d.max() <= 0:
+        return beta
+    live = d > CONSTANT_TOLERANCE * d.max()
+    dl = d[live]
+    corr = sxx[np.ix_(live, live)] / np.outer(dl, dl)
+    vals, vecs = np.linalg.eigh(corr)
+    keep = vals > RANK_TOLERANCE * vals.max()
     inv = np.where(keep, 1.0 / np.where(keep, vals, 1.0), 0.0)
-    return vecs @ (inv * (vecs.T @ sxy))
+    b = (vecs @ (inv * (vecs.T @ (sxy[live] / dl)))) / dl
+    if not keep.all():
+        null = vecs[:, ~keep] / dl[:, None]
+        q, _ = np.linalg.qr(null)
+        b = b - q @ (q.T @ b)
+    beta[live] = b
+    return beta
 
 
 def _solver(keys: list[str], p: int):

@@ -72,3 +72,19 @@ def test_pca_matches_numpy(spark):
             v = vecs[:, order[c]]
             v = v if v[np.argmax(np.abs(v))] > 0 else -v
             assert r.loadings[c] == pytest.approx(list(v), abs=1e-8)
+
+
+def test_min_norm_matches_pinv_on_collinear_features():
+    rng = np.random.default_rng(3)
+    a = rng.normal(size=50) * 1e4
+    x = np.column_stack([a, 2 * a, rng.normal(size=50) * 1e-3, np.full(50, 7.0)])
+    y = 1.0 + 3e-4 * a + 50 * x[:, 2] + rng.normal(scale=0.01, size=50)
+    xc, yc = x - x.mean(axis=0), y - y.mean()
+    got = models.min_norm_solve(xc.T @ xc, xc.T @ yc)
+    expected = np.linalg.pinv(xc[:, :3], rcond=1e-10) @ yc
+    # Same fitted values as the pseudo-inverse, no weight on the constant column,
+    # and no component along the collinear direction (2, -1, 0).
+    assert xc @ got == pytest.approx(xc[:, :3] @ expected, rel=1e-6, abs=1e-9)
+    assert got[3] == 0.0
+    # Features seven orders of magnitude apart limit how exactly that holds.
+    assert abs(2 * got[0] - got[1]) <= 1e-3 * abs(got[1])
