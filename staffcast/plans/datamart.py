@@ -108,3 +108,36 @@ def planner_vs_actual_volume(spark: SparkSession, root: str) -> DataFrame:
             (F.col("actual") - F.col("planned")).alias("diff"),
         )
     )
+
+
+def planner_vs_actual_requirement(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly planned staffing requirement against the requirement derived from actual calls.
+
+    Planned: the phone planners' ``Staffing Requirement (ACTUAL)`` per language code, week,
+    location and level. Actual: the mean daily requirement of the datamart's phone rows of that
+    language code, location and level over the week's seven days, with the days counted.
+    """
+    t = Inputs(spark, root)
+    long = planner_ops.planner_long(t.planner_cells)
+    planned = (
+        planner_ops.location_leaves(long, ["Staffing Requirement (ACTUAL)"])
+        .select(F.upper(F.substring("file", 1, 3)).alias("language_code"), "week_of", "location", "level", "value")
+        .groupBy("language_code", "week_of", "location", "level")
+        .agg(F.sum("value").alias("planned_requirement"))
+    )
+    weeks = planned.select("language_code", "week_of", "location", "level")
+    days = (
+        daily_datamart(spark, root)
+        .where(F.col("media") == "OPI")
+        .select(language_code("language").alias("language_code"), "location", "level", "date", "requirement")
+        .withColumn("week_of", F.explode(F.sequence(F.date_sub("date", 6), F.col("date"))))
+        .join(weeks, ["language_code", "week_of", "location", "level"])
+    )
+    actual = days.groupBy("language_code", "week_of", "location", "level").agg(
+        F.avg("requirement").alias("actual_requirement"), F.count(F.lit(1)).alias("days")
+    )
+    return planned.join(actual, ["language_code", "week_of", "location", "level"], "left").select(
+        "language_code", "week_of", "location", "level", "planned_requirement", "actual_requirement",
+        F.coalesce("days", F.lit(0)).cast("long").alias("days"),
+        (F.col("actual_requirement") - F.col("planned_requirement")).alias("diff"),
+    )
