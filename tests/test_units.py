@@ -1,4 +1,7 @@
-"""Hand-computed cases for the building blocks."""
+"""Hand-computed cases for the building blocks.
+
+All inputs here, including the malformed feed text, are made up for the test.
+"""
 
 import datetime as dt
 

@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from staffcast.operators import models as M
 from staffcast.operators import whatif as W
@@ -107,4 +106,3 @@ def test_kpi_models_unsegmented(spark, dm):
         assert got[target].coef == pytest.approx(list(sol[1:]), rel=1e-5, abs=1e-10)
         assert got[target].n_train == len(train)
     assert pd.notna(got["met"].mae_test)
-    assert F is not None
