@@ -192,3 +192,15 @@ def test_pca_round_trip(spark):
     z = standardise(F.col("x"), F.col("m"), F.col("s"))
     back = df.select(reconstruct(project(z, F.col("l")), F.col("l"), F.col("m"), F.col("s"))).first()[0]
     assert back == pytest.approx(x)
+
+
+def test_approx_daily_active_users_within_five_percent(spark, sf):
+    from staffcast.operators.usage import approx_daily_active_users
+    from staffcast.sources.tables import Inputs
+
+    events = Inputs(spark, sf).usage_events
+    approx = {r.day: r.users_estimate for r in approx_daily_active_users(events).collect()}
+    exact = events.groupBy(F.to_date("ts").alias("day")).agg(F.count_distinct("user").alias("n")).collect()
+    assert len(approx) == len(exact)
+    for r in exact:
+        assert abs(approx[r.day] - r.n) <= 0.05 * r.n
