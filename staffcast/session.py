@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoCheckpointDir(RuntimeError):
@@ -41,3 +42,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for a job's tables under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "staffcast", *parts)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the application's part of the shared folder, and read back.
+
+    This cuts the lineage: whatever uses the result starts from files that outlive any executor.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    path = os.path.join(spark.sparkContext.getCheckpointDir(), "staffcast", name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
