@@ -16,54 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffcast.llm.text import LOWER, blocks, read_documents, runs, utf8
+from staffcast.llm.text import LOWER, SEPARATE, WORD_BYTE, SpanHashes, blocks, read_documents, runs, utf8
 from staffcast.session import stored
 
 WINDOW_WORDS = 10
 #: Benchmark text in one broadcast; its windows take about thirty times as much memory.
 BROADCAST_BYTES = 4 << 20
-#: Bytes that belong to words: digits, lower-case letters and everything outside ASCII.
-WORD_BYTE = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
-SEPARATE = bytes(b if WORD_BYTE[b] else 32 for b in LOWER)
-
-_BASE, _STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _FILTER_BITS = 22
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** n, modulo 2 ** 64."""
-    factors = np.full(n + 1, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
-
-
-class _Powers:
-    """Powers of an odd base and of its inverse, grown to the longest block seen."""
-
-    def __init__(self, base: int):
-        self.base, self.up, self.down = base, _powers(base, 0), _powers(base, 0)
-
-    def spans(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Polynomial hashes of ``values[start:end]``, each independent of where it stands."""
-        if len(self.up) <= len(values):
-            self.up, self.down = _powers(self.base, len(values)), _powers(pow(self.base, -1, 1 << 64), len(values))
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * self.up[: len(values)], dtype=np.uint64)])
-        hashes = (total[ends] - total[starts]) * self.down[starts]
-        return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(_STEP)
-
-
 class WindowHashes:
     """Hashes of all windows of one length over a block of words."""
 
     def __init__(self):
-        self.bytes, self.words = _Powers(_BASE), _Powers(_STEP)
+        self.bytes, self.words = SpanHashes(), SpanHashes()
 
     def of_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return self.bytes.spans(data.astype(np.uint64) + np.uint64(1), starts, ends)
+        return self.bytes.of(data, starts, ends)
 
     def of_windows(self, words: np.ndarray, length: int) -> np.ndarray:
         first = np.arange(max(0, len(words) - length + 1))
-        return self.words.spans(words, first, first + length)
+        return self.words.of(words, first, first + length)
 
 
 class BenchmarkWindows:
