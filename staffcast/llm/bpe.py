@@ -1,28 +1,35 @@
 """Byte-level BPE: encoding documents to token ids, and ids back to text.
 
-The vocabulary file is read where the job is started and broadcast. Ordinary texts go to the tokenizers library whole.
-A stretch that its splitter leaves in one piece, such as text without spaces, can be very long: it is cut into leaves
-that are encoded together, in parallel, and joined pairwise as a tree. At each join a window of tokens is encoded anew
-and widened until its first and last tokens are those that the two sides had there. As BPE is decided between neighbouring
-tokens, the joined tokens are then those of the whole.
+The vocabulary file is read where the job is started and broadcast. Ordinary texts are encoded whole. A stretch that the
+splitter leaves in one piece, such as text without spaces, can be very long: it is cut into leaves that are encoded
+together, in parallel, and joined pairwise as a tree. At each join a window of tokens is encoded anew and widened until
+its first and last tokens are those that the two sides had there. As BPE is decided between neighbouring tokens, the
+joined tokens are then those of the whole.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
+from array import array
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from staffcast.llm.text import blocks, read_documents, utf8
+from staffcast.llm.text import read_documents, utf8
 
 VOCABULARY = "byte_bpe_50k.json"
+#: How byte-level vocabularies split text, and the same with the white space they mean spelled out for this language.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+PIECE = regex.compile(SPLIT.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]"))
 #: Characters without a split beyond which a stretch is encoded as a tree, and in each leaf.
 LONG, LEAF = 2000, 1000
+UNSPLIT = regex.compile(f"[^{SPACE}]{{{LONG}}}|[{SPACE}]{{{LONG}}}")
 #: Tokens on each side of a join that are encoded anew at first.
 WINDOW = 4
 
@@ -41,45 +48,43 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Codec:
-    """Encodes and decodes with one vocabulary."""
+def token_texts(vocabulary: str) -> dict[int, bytes]:
+    """The bytes that each token stands for, special tokens included."""
+    parts, bytes_of = json.loads(vocabulary), _byte_characters()
+    tokens = {i: bytes(bytes_of.get(c, 0) for c in token) for token, i in parts["model"]["vocab"].items()}
+    return tokens | {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
+
+
+def decode(tokens: dict[int, bytes], ids: bytes) -> str:
+    """The text of little-endian 32-bit token ids; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I").tolist())).decode("utf-8", "replace")
+
+
+class Encoder:
+    """Encodes with one vocabulary, whose ids follow the order of its merges."""
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
-        self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else re.compile("((?!))")
-        self.special_ids = special
-        bytes_of = _byte_characters()
-        self.tokens = {i: token.encode() if token in special else bytes(bytes_of[c] for c in token) for token, i in self.tokenizer.get_vocab().items()}
-        self.unsplit = re.compile(rf"\S{{{LONG}}}|\s{{{LONG}}}")
-
-    def _batch(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The token ids of each text."""
-        long = {i for i, text in enumerate(texts) if self.unsplit.search(text)}
-        ids = iter(self._batch([text for i, text in enumerate(texts) if i not in long]))
-        return [self._encode_long(text) if i in long else next(ids) for i, text in enumerate(texts)]
-
-    def _encode_long(self, text: str) -> list[int]:
-        """The ids of a text with long unsplit stretches; each piece that the library's splitter makes is encoded alone."""
-        out: list[int] = []
-        for part in self.special.split(text):
-            if part in self.special_ids:
-                out.append(self.special_ids[part])
-                continue
-            pieces = [part[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
-            short = iter(self._batch([piece for piece in pieces if len(piece) <= LONG]))
+        self.tokens = token_texts(vocabulary)
+        self.special = {token["content"]: token["id"] for token in json.loads(vocabulary)["added_tokens"]}
+        self.names = set(self.special)
+        ranks = {text: i for i, text in self.tokens.items() if i not in self.special.values()}
+        self.bpe = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
+
+    def encode(self, text: str) -> list[int]:
+        """The token ids of a text; the strings of special tokens in it stand for these tokens."""
+        if not UNSPLIT.search(text):
+            return self.bpe.encode(text, allowed_special=self.names)
+        ids: list[int] = []
+        special = "|".join(map(regex.escape, self.names)) or "(?!)"
+        for part in regex.split(f"({special})", text):
+            pieces = [part] if part in self.special else PIECE.findall(part)
             for piece in pieces:
-                out += next(short) if len(piece) <= LONG else self.encode_unsplit(piece)
-        return out
+                ids += self.encode_unsplit(piece) if len(piece) > LONG else self.bpe.encode(piece, allowed_special=self.names)
+        return ids
 
     def encode_unsplit(self, piece: str, leaf: int = LEAF) -> list[int]:
         """The ids of one unsplit piece, from the ids of its leaves."""
-        runs = self._batch([piece[i : i + leaf] for i in range(0, len(piece), leaf)])
+        runs = self.bpe.encode_ordinary_batch([piece[i : i + leaf] for i in range(0, len(piece), leaf)])
         while len(runs) > 1:
             runs = [self._join(*runs[i : i + 2]) if i + 1 < len(runs) else runs[i] for i in range(0, len(runs), 2)]
         return runs[0] if runs else []
@@ -93,19 +98,20 @@ class Codec:
                 window = b"".join(self.tokens[i] for i in left[first:] + right[:last]).decode()
             except UnicodeDecodeError:  # the window's edge lies inside a character
                 continue
-            ids = self._batch([window])[0]
+            ids = self.bpe.encode_ordinary(window)
             if (not first or ids[0] == left[first]) and (last == len(right) or ids[-1] == right[last - 1]):
                 return left[:first] + ids + right[last:]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids, special tokens included; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> Encoder:
+    """One per Python worker."""
+    return Encoder(vocabulary)
 
 
-@lru_cache(maxsize=2)
-def _codec(vocabulary: str) -> Codec:
-    """One codec per Python worker and vocabulary."""
-    return Codec(vocabulary)
+@lru_cache(maxsize=1)
+def _decoder(vocabulary: str) -> dict[int, bytes]:
+    return token_texts(vocabulary)
 
 
 def encoded(docs: DataFrame, vocabulary: str | None = None, drop_text: bool = False) -> DataFrame:
@@ -119,10 +125,9 @@ def encoded(docs: DataFrame, vocabulary: str | None = None, drop_text: bool = Fa
     whole = docs.select(F.struct(*kept).alias("doc"), F.col("text").alias("source_text"))
 
     def scan(batches):
-        codec = _codec(shared.value)
+        encoder = _encoder(shared.value)
         for batch in batches:
-            ids = [pa.array(own, pa.uint32()).buffers()[1].to_pybytes()[: 4 * len(own)] if own else b""
-                   for block in blocks(utf8(batch["source_text"])) for own in codec.encode([text.decode() for text in block])]
+            ids = [array("I", encoder.encode(text.decode())).tobytes() for text in utf8(batch["source_text"])]
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(ids, pa.binary())], names=["doc", "token_ids"])
 
     schema = whole.select("doc", F.lit(b"").alias("token_ids")).schema
@@ -134,9 +139,9 @@ def decoded(ids: DataFrame, vocabulary: str | None = None) -> DataFrame:
     shared = ids.sparkSession.sparkContext.broadcast(vocabulary_file(vocabulary))
 
     def scan(batches):
-        codec = _codec(shared.value)
+        tokens = _decoder(shared.value)
         for batch in batches:
-            texts = [codec.decode(memoryview(own or b"").cast("I").tolist()) for own in batch["token_ids"].to_pylist()]
+            texts = [decode(tokens, ids or b"") for ids in batch["token_ids"].to_pylist()]
             yield batch.append_column("decoded_text", pa.array(texts, pa.string()))
 
     return ids.mapInArrow(scan, ids.withColumn("decoded_text", F.lit("")).schema)

@@ -6,7 +6,7 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
-from staffcast.llm.bpe import Codec, decoded, encoded, encoding_digests, vocabulary_file, with_token_ids
+from staffcast.llm.bpe import Encoder, decoded, encoded, encoding_digests, vocabulary_file, with_token_ids
 
 
 @pytest.fixture(scope="module")
@@ -14,15 +14,22 @@ def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def test_any_mix_of_characters_has_the_ids_of_the_whole(library):
+    rng, encoder = random.Random(4), Encoder(vocabulary_file())
+    for _ in range(2000):
+        text = "x" * rng.choice([0, 2000]) + "".join(rng.choices("ab1é'st .!\n\t\r\x0b\x1c\x1f\x85\xa0\u180e\u2003\u2028\u3000\u200b漢😀", k=rng.randrange(14)))
+        assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_long_unsplit_text_has_the_ids_of_the_whole(library):
-    rng, codec = random.Random(3), Codec(vocabulary_file())
+    rng, encoder = random.Random(3), Encoder(vocabulary_file())
     for alphabet in ("ab", "aeinrst", "éèüß漢字かな", "0123456789", "!?-=*", "_", "　\n \t", "thenandingaftersuch"):
         for n in (1, 7, 300, 5000):
             piece = "".join(rng.choices(alphabet, k=n))
             text = f"one {piece} two's\n\n<|endoftext|>{piece}'s <|endoftext|>"
-            assert codec.encode([text]) == [library.encode(text, add_special_tokens=False).ids], (alphabet, n)
+            assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids, (alphabet, n)
             if alphabet.isalpha() or alphabet == "_":
-                assert codec.encode_unsplit(piece, leaf=16) == library.encode(piece, add_special_tokens=False).ids, (alphabet, n)
+                assert encoder.encode_unsplit(piece, leaf=16) == library.encode(piece, add_special_tokens=False).ids, (alphabet, n)
 
 
 def test_ids_and_text_go_there_and_back(spark, library):
