@@ -35,7 +35,8 @@ class ToxicField:
         self.markers = self._find_markers(words, toxic)
         self.odds, self.step = np.full(len(self.markers) + 1, -3.0), np.zeros((2, 2))
         self._fit(self._known(words), toxic, counts)
-        self.weights = calibration(self._amount(texts), labels)
+        # One more text without toxic words counts as clean, so that without any labels nothing is toxic.
+        self.weights = calibration(np.append(self._amount(texts), 0), np.append(labels, 0))
 
     @staticmethod
     def _find_markers(words: np.ndarray, toxic: np.ndarray) -> np.ndarray:
