@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 _PARTS = 1 << 20
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, size: int) -> list[tuple[bytes, int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, size: int) -> list[tuple]:
     """Texts and labels of about ``size`` documents, or of all that are labelled where there are fewer.
 
     They are chosen by a hash of their ids, so a document is in or out whatever the order of the rows. ``learn`` tells by
     ``doc_id`` which may be used. Documents without an id or label are left out, repeated ones count once.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & learn).select("doc_id", F.col(label).cast("int").alias("label"))
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & learn).select("doc_id", F.col(label).alias("label"))
     share = size / max(1, known.count())
     chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(label)), F.lit(_PARTS)) < share * _PARTS).dropDuplicates(["doc_id"])
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
