@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staffcast.llm.labels import calibrated, calibration, labelled_sample
 from staffcast.llm.text import SpanHashes, blocks, hashed_words, held_out, read_documents, sums, utf8
 
-TRAINING_DOCS = 3000
+TRAINING_DOCS = 2000
 FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
 #: Different words before a marker in toxic documents at least, and how many times as often as in clean ones.
