@@ -17,9 +17,9 @@ from staffcast.session import stored
 
 NEAREST, EVERY = 20, 20
 #: Vectors in a shard, queries that search together, links kept for each vector, and joins of links with links.
-SHARD_SIZE, QUERY_BLOCK, LINKS, DESCENTS = 4096, 4096, 16, 5
+SHARD_SIZE, QUERY_BLOCK, LINKS, DESCENTS = 16384, 4096, 16, 5
 #: How many of the best vectors so far a query follows, and how many at once.
-BEAM, STEP = 256, 16
+BEAM, STEP = 384, 16
 _USABLE = "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
 
 
@@ -92,8 +92,8 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     return _lists(links)
 
 
-def _walk(graph: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-    """The vectors of one shard that each query's greedy search finds nearest."""
+def _walk(graph: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k + 1`` vectors of one shard that each query's greedy search finds nearest."""
     columns = ["query_id", "node", "score"]
     if not len(graph) or not len(queries):
         return pd.DataFrame({"query_id": [], "node": [], "score": []}).astype({"query_id": int, "node": int})
@@ -108,11 +108,14 @@ def _walk(graph: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         own = queries.iloc[first : first + 512]
         wanted = _matrix(own["embedding"])
         near = _search(vectors, links, wanted)
-        best = np.argsort(-near, 1, kind="stable")[:, : 2 * NEAREST + 2]
+        best = np.argsort(-near, 1, kind="stable")[:, : 2 * k + 2]
         exact = np.einsum("qd,qkd->qk", wanted.astype(float), vectors[best].astype(float))
         exact[~np.isfinite(np.take_along_axis(near, best, 1))] = -np.inf
-        q, k = np.nonzero(np.isfinite(exact))
-        found.append(pd.DataFrame({"query_id": own["query_id"].to_numpy()[q], "node": ids[best[q, k]], "score": exact[q, k]}))
+        # Ties go to the smaller node, as in the result; one more than asked for, as the query may find itself.
+        order = np.lexsort((ids[best], -exact))[:, : k + 1]
+        best, exact = np.take_along_axis(best, order, 1), np.take_along_axis(exact, order, 1)
+        q, i = np.nonzero(np.isfinite(exact))
+        found.append(pd.DataFrame({"query_id": own["query_id"].to_numpy()[q], "node": ids[best[q, i]], "score": exact[q, i]}))
     return pd.concat(found)[columns]
 
 
@@ -160,7 +163,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFra
     graph = nodes.select("shard", "node", "embedding").join(neighbour_graph(nodes.select("shard", "node", "embedding")), ["shard", "node"], "left")
     graph = graph.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1}L)")))
-    found = graph.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(_walk, "query_id long, node long, score double")
+    found = graph.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(lambda own, wanted: _walk(own, wanted, k), "query_id long, node long, score double")
+    first = Window.partitionBy("query_id").orderBy(F.desc("score"), "node")
+    found = found.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1).drop("place")
     named = found.join(nodes.select("node", "ids"), "node").select("query_id", F.explode("ids").alias("vec_id"), "score").where("query_id <> vec_id")
     ranked = named.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
