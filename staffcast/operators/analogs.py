@@ -163,7 +163,7 @@ def reliability(n: Column) -> Column:
     return expr.otherwise(F.lit("High"))
 
 
-def _call_weighted(x: str) -> Column:
+def call_weighted(x: str) -> Column:
     both = F.col(x).isNotNull() & F.col("calls").isNotNull()
     weighted = F.sum(F.when(both, F.col(x) * F.col("calls"))) / F.sum("calls")
     total = F.sum("calls")
@@ -178,9 +178,9 @@ def analog_what_if(dm: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("request_id")
         .agg(
             F.count(F.lit(1)).alias("n_matches"),
-            _call_weighted("q2").alias("q2"),
-            _call_weighted("occupancy").alias("occupancy"),
-            _call_weighted("abn_pct").alias("abn_pct"),
+            call_weighted("q2").alias("q2"),
+            call_weighted("occupancy").alias("occupancy"),
+            call_weighted("abn_pct").alias("abn_pct"),
         )
     )
     n = F.coalesce(F.col("n_matches"), F.lit(0)).cast("long")

@@ -30,19 +30,10 @@ Q2_DELTAS = [-2, -1, 0, 1, 2]
 VOLUME_PCTS = [5, 10, 15, 20, 25]
 SWEEP_PCTS = [-10, -5, 0, 5, 10]
 DEFAULT_OCC_ASSUMPTION = 0.8
-# Scenario tables up to this many rows are broadcast when crossed with segments.
-SCENARIO_BROADCAST_ROWS = 100_000
 
 
 def with_scenarios(left: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Every row of ``left`` paired with every scenario row.
-
-    Scenario tables are request lists that do not grow with the data; their
-    size is checked, and only a table under ``SCENARIO_BROADCAST_ROWS`` rows is
-    broadcast; a larger one falls back to Spark's partitioned cartesian product.
-    """
-    if scenarios.count() <= SCENARIO_BROADCAST_ROWS:
-        return left.crossJoin(F.broadcast(scenarios))
+    """Every row of ``left`` paired with every scenario row: each request is answered for each segment."""
     return left.crossJoin(scenarios)
 
 
@@ -213,10 +204,13 @@ def calls_per_fte_sweep(dm: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- demand model and period forecast
 
 
+def complete_days(dm: DataFrame) -> DataFrame:
+    """Datamart rows with every measure that the demand model asks for."""
+    return dm.dropna(subset=DEMAND_MODEL_COLUMNS)
+
+
 def demand_model_rows(dm: DataFrame) -> DataFrame:
-    complete = reduce(lambda acc, c: acc & F.col(c).isNotNull(), DEMAND_MODEL_COLUMNS[1:],
-                      F.col(DEMAND_MODEL_COLUMNS[0]).isNotNull())
-    return M.time_split(dm.where(complete))
+    return M.time_split(complete_days(dm))
 
 
 def demand_requirement_model(dm: DataFrame) -> DataFrame:
@@ -268,6 +262,17 @@ def period_days(requests: DataFrame) -> DataFrame:
     )
 
 
+def daily_forecast(dm: DataFrame, models: DataFrame, requests: DataFrame) -> DataFrame:
+    """The demand model's forecast for every segment and day of the requested periods, beside the actual requirement."""
+    days = with_scenarios(models.select(*SEGMENT_KEYS, "mean", "scale", "a", "b"), period_days(requests))
+    days = days.join(dm.select(*KEYS, "demand", "requirement"), KEYS, "left").withColumn("demand", F.coalesce("demand", F.lit(0.0)))
+    days = days.withColumn("new_demand", F.col("demand") * (1 + F.col("demand_pct") / 100.0))
+    return days.select(
+        *SEGMENT_KEYS, "request_id", "date", "demand", "new_demand", F.expr("a + b * (new_demand - mean) / scale").alias("predicted_fte"),
+        F.col("requirement").alias("actual_requirement"),
+    )
+
+
 def period_forecast(dm: DataFrame, models: DataFrame, requests: DataFrame) -> DataFrame:
     """Forecast FTEs for every day of a requested period per segment, against actuals.
 

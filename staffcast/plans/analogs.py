@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staffcast.operators import analogs as ops
+from staffcast.operators import backtest
 from staffcast.plans.datamart import daily_datamart
+from staffcast.plans.jobs import job_dir
+from staffcast.sources.store import save_table
 from staffcast.sources.tables import Inputs
 
 
@@ -24,9 +27,9 @@ def analog_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analog_what_if(spark: SparkSession, root: str) -> DataFrame:
-    """Answer to every analog request: adjusted baseline, analogs, reliability, KPIs."""
+    """Answer to every analog request: adjusted baseline, analogs, reliability, KPIs; stored as a table."""
     t = Inputs(spark, root)
-    return ops.analog_what_if(daily_datamart(spark, root), t.analog_requests)
+    return save_table(ops.analog_what_if(daily_datamart(spark, root), t.analog_requests), job_dir(spark, root, "analog_answers"))
 
 
 def analog_report_format(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +37,8 @@ def analog_report_format(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     dm = daily_datamart(spark, root)
     return ops.report_text(ops.analog_what_if(dm, t.analog_requests), ops.baselines(dm, t.analog_requests))
+
+
+def analog_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well similar earlier days predict a day's service, by reliability."""
+    return backtest.analog_backtest(daily_datamart(spark, root))

@@ -83,7 +83,8 @@ def track_usage(events: DataFrame, out: str) -> DataFrame:
 
     A session already in the sessions table (same user and start time) is not
     written again, and neither are its visits, so rerunning over the same log
-    writes nothing.
+    writes nothing. Visits are written first: a run that stops before its
+    sessions are written is made up for by the next.
     """
     spark = events.sparkSession
     sessions_path = os.path.join(out, "sessions")
@@ -98,11 +99,15 @@ def track_usage(events: DataFrame, out: str) -> DataFrame:
     fresh_keys = fresh.select("user", "session_no", F.col("started_at").alias("session_started_at"))
     new_visits = visits.join(fresh_keys, ["user", "session_no"]).select(
         "user", "session_started_at", "tool", "seconds", "ended_at", "end_reason"
-    ).checkpoint(eager=True)
+    )
+    written = read_table_if_exists(spark, visits_path)
+    if written is not None:
+        new_visits = new_visits.join(written.select("user", "session_started_at"), ["user", "session_started_at"], "left_anti")
+    new_visits = new_visits.checkpoint(eager=True)
+    new_visits.write.mode("append").parquet(visits_path)
     fresh.select("user", "started_at", "seconds", "ended_at", "tools_used", "end_reason").write.mode(
         "append"
     ).parquet(sessions_path)
-    new_visits.write.mode("append").parquet(visits_path)
     read = events.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("event_id").alias("ids")).first()
     wrote = fresh.agg(
         F.count(F.lit(1)).alias("n"),

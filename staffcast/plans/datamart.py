@@ -71,6 +71,12 @@ def staffing_coverage_weekly(spark: SparkSession, root: str) -> DataFrame:
     return seg_ops.staffing_coverage_weekly(daily_datamart(spark, root))
 
 
+def _planned_days(planned: DataFrame) -> DataFrame:
+    """The seven days of every planned week."""
+    days = F.explode(F.sequence("week_of", F.date_add("week_of", 6))).alias("date")
+    return planned.select("language_code", "location", "level", "week_of", days)
+
+
 def planner_vs_actual_volume(spark: SparkSession, root: str) -> DataFrame:
     """Weekly planned phone volume against actual calls per language code and cell."""
     t = Inputs(spark, root)
@@ -82,16 +88,11 @@ def planner_vs_actual_volume(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sum("value").alias("planned"))
     )
     current = feed_ops.latest_calls(feed_ops.clean_call_feed(t.call_feed))
-    # A calls day belongs to every planned week starting in the seven days up to
-    # it; expanding each day to those seven candidate starts turns the interval
-    # condition into an equi-join on the week start.
+    # The few planned weeks are spread over their days, so calls days are joined once each.
     actual_days = current.where(F.col("media") == "OPI").select(
         language_code("language").alias("language_code"), "location", "level", "date", "calls"
     )
-    weeks = planned.select("language_code", "week_of", "location", "level")
-    day_weeks = actual_days.withColumn(
-        "week_of", F.explode(F.sequence(F.date_sub("date", 6), F.col("date")))
-    ).join(weeks, ["language_code", "week_of", "location", "level"])
+    day_weeks = actual_days.join(_planned_days(planned), ["language_code", "location", "level", "date"])
     actual = day_weeks.groupBy("language_code", "week_of", "location", "level").agg(
         F.sum("calls").alias("actual"), F.count(F.lit(1)).alias("days")
     )
@@ -125,13 +126,11 @@ def planner_vs_actual_requirement(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("language_code", "week_of", "location", "level")
         .agg(F.sum("value").alias("planned_requirement"))
     )
-    weeks = planned.select("language_code", "week_of", "location", "level")
     days = (
         daily_datamart(spark, root)
         .where(F.col("media") == "OPI")
         .select(language_code("language").alias("language_code"), "location", "level", "date", "requirement")
-        .withColumn("week_of", F.explode(F.sequence(F.date_sub("date", 6), F.col("date"))))
-        .join(weeks, ["language_code", "week_of", "location", "level"])
+        .join(_planned_days(planned), ["language_code", "location", "level", "date"])
     )
     actual = days.groupBy("language_code", "week_of", "location", "level").agg(
         F.avg("requirement").alias("actual_requirement"), F.count(F.lit(1)).alias("days")

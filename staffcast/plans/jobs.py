@@ -30,7 +30,8 @@ class DuplicateKeyError(ValueError):
 
 def input_tag(root: str) -> str:
     """Short stable name of an input folder, used to keep job outputs apart."""
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    path = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, root: str, *parts: str) -> str:
@@ -119,15 +120,16 @@ class _Filtered:
         df = getattr(self._t, table)
         if table == "planner_cells":
             codes = self._languages.select(F.col("code").alias("_code")).distinct()
-            return df.join(F.broadcast(codes), F.upper(F.substring(df["file"], 1, 3)) == codes["_code"], "left_semi")
+            return df.join(codes, F.upper(F.substring(df["file"], 1, 3)) == codes["_code"], "left_semi")
         keyed = df.withColumn("_lang", norm_language("language"))
         langs = self._languages.select(F.col("language").alias("_lang"))
-        return keyed.join(F.broadcast(langs), "_lang", "left_semi").drop("_lang")
+        return keyed.join(langs, "_lang", "left_semi").drop("_lang")
 
 
 def _received_files(t: Inputs) -> DataFrame:
+    """Every file received, with a sum over its lines: a file sent again with other content is a new one."""
     parts = [
-        getattr(t, table).select(F.lit(table).alias("feed"), F.col(col).alias("source_file")).distinct()
+        getattr(t, table).groupBy(F.lit(table).alias("feed"), F.col(col).alias("source_file")).agg(F.expr("bit_xor(xxhash64(*)) + count(*)").alias("content"))
         for table, col in FILE_COLUMNS.items()
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -138,12 +140,12 @@ def _languages_of(t: Inputs, files: DataFrame) -> DataFrame:
     parts = []
     for table in ("call_feed", "fte_feed", "occupancy_feed", "hybrid_feed"):
         mine = files.where(F.col("feed") == table).select("source_file")
-        rows = getattr(t, table).join(F.broadcast(mine), "source_file", "left_semi")
+        rows = getattr(t, table).join(mine, "source_file", "left_semi")
         parts.append(rows.select(norm_language("language").alias("language")))
     touched = reduce(DataFrame.unionByName, parts).where(F.col("language").isNotNull()).distinct()
     codes = (
         t.planner_cells.join(
-            F.broadcast(files.where(F.col("feed") == "planner_cells").select(F.col("source_file").alias("file"))),
+            files.where(F.col("feed") == "planner_cells").select(F.col("source_file").alias("file")),
             "file",
             "left_semi",
         )
@@ -166,7 +168,7 @@ def upsert_datamart(spark: SparkSession, t: Inputs, table_path: str) -> DataFram
     log_path = table_path.rstrip("/") + "_applied_files"
     applied = read_table_if_exists(spark, log_path)
     received = _received_files(t)
-    new = received if applied is None else received.join(applied, ["feed", "source_file"], "left_anti")
+    new = received if applied is None else received.join(applied, ["feed", "source_file", "content"], "left_anti")
     new = new.checkpoint(eager=True)
     if new.isEmpty():
         stored = read_table_if_exists(spark, table_path)

@@ -1,16 +1,25 @@
-"""Model jobs: splits, scalers, per-segment fits and the what-if analyses."""
+"""Model jobs: splits, scalers, per-segment fits, the what-if analyses and backtests.
+
+Jobs that fit models also store them under the session's shared folder, where later applications find them.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffcast.operators import backtest
 from staffcast.operators import models as M
 from staffcast.operators import whatif as W
 from staffcast.operators.features import KEYS
+from staffcast.operators.windows import SEGMENT_KEYS
 from staffcast.plans.datamart import daily_datamart
+from staffcast.plans.jobs import job_dir
 from staffcast.plans.shared import shared_table
-from staffcast.sources.tables import Inputs
+from staffcast.sources.store import append_accuracy_log, load_models, read_datamart, save_models, save_table
+from staffcast.sources.tables import Inputs, require_columns
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +53,10 @@ def service_level_models(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root, "service_level", lambda: W.service_level_model(daily_datamart(spark, root)))
 
 
+def _publish(spark: SparkSession, root: str, name: str, model: DataFrame) -> None:
+    save_models(model, job_dir(spark, root, "models", name))
+
+
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Reproducible 80/20 train/test assignment per segment."""
     return M.holdout_split(daily_datamart(spark, root)).select(*KEYS, "split")
@@ -61,18 +74,29 @@ def segment_scaler(spark: SparkSession, root: str) -> DataFrame:
 
 
 def service_level_model(spark: SparkSession, root: str) -> DataFrame:
-    """Per-segment service-level model with held-out error."""
-    return service_level_models(spark, root)
+    """Per-segment service-level model with held-out error; stored with its features and coefficients."""
+    models = service_level_models(spark, root)
+    table = models.select(
+        *SEGMENT_KEYS, F.array(F.lit("q2"), F.lit("abn_pct")).alias("features"), F.array("coef_q2", "coef_abn").alias("coefficients"), "intercept", F.col("n_train").alias("n")
+    )
+    _publish(spark, root, "service_level", table)
+    return models
 
 
 def requirement_model(spark: SparkSession, root: str) -> DataFrame:
-    """Per-segment requirement models in demand and calls forms."""
-    return requirement_models(spark, root)
+    """Per-segment requirement models in demand and calls forms; stored for scoring jobs."""
+    models = requirement_models(spark, root)
+    _publish(spark, root, "requirement", models)
+    return models
 
 
 def demand_requirement_model(spark: SparkSession, root: str) -> DataFrame:
-    """Per-segment requirement on standardised demand, time split."""
-    return demand_models(spark, root)
+    """Per-segment requirement on standardised demand, time split; stored, and its accuracy logged."""
+    models = demand_models(spark, root)
+    _publish(spark, root, "demand_requirement", models)
+    accuracy = models.select(*SEGMENT_KEYS, "r2_train", "r2_test", "mse_train", "mse_test")
+    append_accuracy_log(accuracy, job_dir(spark, root, "accuracy_log"), dt.datetime.now(dt.timezone.utc))
+    return models
 
 
 def kpi_models(spark: SparkSession, root: str) -> DataFrame:
@@ -81,8 +105,10 @@ def kpi_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_pca(spark: SparkSession, root: str) -> DataFrame:
-    """Per-segment principal components of the standardised 36 features."""
-    return pca_model(spark, root)
+    """Per-segment principal components of the standardised 36 features; stored with means and scales."""
+    models = pca_model(spark, root)
+    _publish(spark, root, "segment_pca", models)
+    return models
 
 
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +117,11 @@ def pca_projection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staffing_pcr_model(spark: SparkSession, root: str) -> DataFrame:
-    """Per-segment principal-component regression of staffing."""
-    return pcr_model(spark, root)
+    """Per-segment principal-component regression of staffing; stored with the standardisation and loadings it needs."""
+    models = pcr_model(spark, root)
+    basis = pca_model(spark, root).select(*SEGMENT_KEYS, "means", "scales", "loadings")
+    _publish(spark, root, "staffing_pcr", models.join(basis, SEGMENT_KEYS))
+    return models
 
 
 def service_level_what_if(spark: SparkSession, root: str) -> DataFrame:
@@ -150,3 +179,33 @@ def adjusted_loadings(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return W.adjusted_loadings(pca_model(spark, root), t.shock_requests)
 
+
+
+def store_forecast_inputs(spark: SparkSession, root: str, folder: str) -> None:
+    """Store the datamart and its demand models in ``folder``, for forecasts by later applications."""
+    save_table(daily_datamart(spark, root), f"{folder}/datamart", partition_by=["language"])
+    save_models(demand_models(spark, root), f"{folder}/demand_models")
+
+
+def forecast_from_store(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
+    """Daily forecasts for the requested periods from stored tables alone.
+
+    Stops with an error that names the stored table or column that is missing.
+    """
+    dm = read_datamart(spark, f"{folder}/datamart")
+    models = load_models(spark, f"{folder}/demand_models")
+    require_columns(dm, "datamart", [*KEYS, "demand", "requirement"])
+    require_columns(models, "demand_models", [*SEGMENT_KEYS, "mean", "scale", "a", "b"])
+    return W.daily_forecast(dm, models, requests)
+
+
+def stored_model_daily_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Required staff for every day of the requested periods, forecast from a stored datamart and stored models."""
+    folder = job_dir(spark, root, "forecast")
+    store_forecast_inputs(spark, root, folder)
+    return forecast_from_store(spark, folder, Inputs(spark, root).period_requests)
+
+
+def demand_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """For each month how the demand model, fitted on earlier days, would have done."""
+    return backtest.demand_model_backtest(daily_datamart(spark, root))

@@ -9,22 +9,23 @@ executor re-reads files instead of recomputing the whole chain.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffcast.session import work_dir
+from staffcast.session import stored
+from staffcast.sources.tables import FEED_SCHEMAS, file_stamps, table_path
 
-_TABLES: dict[tuple[str, str, str], DataFrame] = {}
+_TABLES: dict[tuple, DataFrame] = {}
 
 
 def shared_table(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()`` stored once per application, input folder and table name."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), name)
+    """``build()`` stored once per application, table name and state of the input files.
+
+    A file that is added, replaced or taken away makes the next call build anew.
+    """
+    files = tuple(file_stamps(spark, table_path(root, table)) for table in FEED_SCHEMAS)
+    key = (spark.sparkContext.applicationId, root, name, files)
     if key not in _TABLES:
-        path = work_dir(spark, "shared", spark.sparkContext.applicationId, name, uuid.uuid4().hex)
-        build().write.mode("overwrite").parquet(path)
-        _TABLES[key] = spark.read.parquet(path)
+        _TABLES[key] = stored(build(), name)
     return _TABLES[key]

@@ -34,14 +34,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise NoCheckpointDir("set spark.checkpoint.dir to a folder shared by the cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="staffcast-"))
         path = sc.getCheckpointDir()
-    if path.startswith("file:"):
-        path = path[len("file:"):]
     return path
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for a job's tables under the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), "staffcast", *parts)
+    """A folder for tables that later applications find again.
+
+    It lies in the configured shared folder itself. Spark's own checkpoint folder is a
+    new one inside it for every application, and holds intermediate tables only.
+    """
+    return os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "staffcast", *parts)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -50,7 +52,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: whatever uses the result starts from files that outlive any executor.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    path = os.path.join(spark.sparkContext.getCheckpointDir(), "staffcast", name, uuid.uuid4().hex)
+    path = os.path.join(checkpoint_dir(spark), "staffcast", name, uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -151,16 +151,25 @@ def table_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
-_STORED_SCHEMAS: dict[tuple[str, float], T.StructType] = {}
+def file_stamps(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and modification time of the files at or under ``path``, on any store Spark reads; none if it is missing."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(where):
+        return ()
+    files, found = store.listFiles(where, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
+_STORED_SCHEMAS: dict[tuple, T.StructType] = {}
 
 
 def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Schema of a stored table, inferred once per path and modification time."""
-    try:
-        stamp = os.stat(path).st_mtime
-    except OSError:
-        stamp = 0.0
-    key = (path, stamp)
+    """Schema of a stored table, inferred once for the files it has."""
+    key = (path, file_stamps(spark, path))
     if key not in _STORED_SCHEMAS:
         _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
     return _STORED_SCHEMAS[key]

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from staffcast.sources.tables import file_stamps
+
 GAP_SECONDS = 195
 WATERMARK = "4 days"
 
@@ -176,7 +178,8 @@ def _make_updater(gap_seconds: int):
             close_us = last[0] if last[3] else last[0] + gap_us
             state.setTimeoutTimestamp(close_us // 1000 + 1)
         else:
-            state.remove()
+            # The count outlives the sessions: a user who comes back goes on numbering.
+            state.update((None, "[]", next_session))
         yield pd.DataFrame(done, columns=[f.name for f in _OUT.fields])
 
     return update
@@ -249,14 +252,17 @@ def drain_open_sessions(spark: SparkSession, checkpoint: str, gap_seconds: int =
 
 
 def stream_usage_sessions(spark: SparkSession, source: str, out: str, schema: T.StructType,
-                          gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Run the stream over ``source`` to its end and return every session.
+                          gap_seconds: int = GAP_SECONDS, files_per_batch: int | None = None) -> DataFrame:
+    """Run the stream over ``source``, a file or a folder of them, to its end and return every session.
 
     Closed sessions come from the sink; sessions open at the end of input are
     drained from the checkpointed state and stored beside it.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    if os.path.isfile(source):
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = file_stamps(spark, source)
+    if len(files) == 1 and os.path.basename(files[0][0]) == os.path.basename(source):
         # A single stored file: stream its folder, restricted to that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)

@@ -1,15 +1,21 @@
 """Jobs that write tables: reruns, incremental arrival and validation."""
 
 import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
-from staffcast.plans import batch, jobs
+from conftest import REPO
+from staffcast.plans import batch, jobs, models
+from staffcast.plans.analogs import analog_what_if
 from staffcast.plans.datamart import datamart_from
-from staffcast.sources.tables import Inputs, MissingColumnsError, conform
+from staffcast.plans.feeds import call_feed_current
+from staffcast.plans.jobs import daily_datamart_build, job_dir
+from staffcast.sources.tables import Inputs, MissingColumnsError, conform, file_stamps
 
 
 KEY = ["date", "language", "media", "location", "level"]
@@ -82,3 +88,90 @@ def test_duplicate_keys_stop_the_write(spark, sf):
     doubled = dm.unionByName(dm.limit(1))
     with pytest.raises(jobs.DuplicateKeyError):
         jobs.write_datamart(doubled, os.path.join(_scratch(), "dm"))
+
+
+def test_visits_lost_by_a_stop_are_written_by_the_next_run(spark, sf, monkeypatch):
+    out = _scratch()
+    events = Inputs(spark, sf).usage_events.where("user < 'd'")
+    expected = batch.track_usage(events, _scratch()).first()
+    batch.track_usage(events, out)
+    # As after a stop between the two writes: the visits are there, the sessions are not.
+    os.rename(os.path.join(out, "sessions"), os.path.join(out, "sessions_never_written"))
+    again = batch.track_usage(events, out).first()
+    assert (again.sessions_written, again.visits_written) == (expected.sessions_written, 0)
+    assert spark.read.parquet(os.path.join(out, "visits")).count() == expected.visits_written
+
+
+def _copy_of(spark, sf):
+    """The feeds in a new folder whose tables can take more files."""
+    root = _scratch()
+    for name in ("call_feed", "fte_feed", "occupancy_feed", "hybrid_feed", "planner_cells"):
+        spark.read.parquet(os.path.join(sf, f"{name}.parquet")).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+def _revised(spark, root):
+    """A later export that sends one day's calls again with another number."""
+    lines = spark.read.parquet(os.path.join(root, "call_feed.parquet"))
+    day = daily_datamart_build(spark, root).orderBy("date").first()
+    later = lines.where((F.upper(F.trim("language")) == day.language) & (F.col("usd") == day.location) & (F.col("req_media") == day.media) & (F.col("level") == day.level)).limit(1)
+    later = later.withColumns({"start_date": F.lit(str(day.date)), "calls": F.lit("4321"), "source_file": F.lit("calls_rev9.csv"), "exported_at": F.lit("2030-01-01").cast(lines.schema["exported_at"].dataType)})
+    return day, later
+
+
+def test_new_files_reach_every_job_of_a_running_session(spark, sf):
+    root = _copy_of(spark, sf)
+    day, later = _revised(spark, root)
+    key = " and ".join(f"{c} = '{getattr(day, c)}'" for c in KEY)
+    current = job_dir(spark, root, "current_calls")
+    call_feed_current(spark, root)
+    before = spark.read.parquet(current)
+    days = before.count()
+    assert before.where(key).first().calls == day.calls != 4321 and daily_datamart_build(spark, root).count() > 0
+    files = file_stamps(spark, current)
+    call_feed_current(spark, root)
+    assert file_stamps(spark, current) == files  # nothing new: not written again
+    later.write.mode("append").parquet(os.path.join(root, "call_feed.parquet"))
+    assert daily_datamart_build(spark, root).where(key).first().calls == 4321
+    call_feed_current(spark, root)
+    assert spark.read.parquet(current).where(key).first().calls == 4321 and spark.read.parquet(current).count() == days
+
+
+RUN = """
+import sys
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", sys.argv[1]).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+from staffcast.plans import jobs, models
+from staffcast.sources.tables import Inputs, file_stamps
+root = sys.argv[2]
+table, folder = jobs.job_dir(spark, root, "datamart_live"), jobs.job_dir(spark, root, "forecast")
+if sys.argv[3] == "first":
+    models.store_forecast_inputs(spark, root, folder)
+before = file_stamps(spark, table)
+rows = jobs.datamart_incremental_upsert(spark, root).count()
+forecast = models.forecast_from_store(spark, folder, Inputs(spark, root).period_requests).count()
+print("RESULT", rows, forecast, len(before), before == file_stamps(spark, table))
+"""
+
+
+def test_a_second_application_finds_what_the_first_has_stored(sf):
+    shared, found = _scratch(), []
+    for turn in ("first", "second"):
+        env = os.environ | {"PYTHONPATH": os.pathsep.join([REPO, os.environ.get("PYTHONPATH", "")])}
+        run = subprocess.run([sys.executable, "-c", RUN, shared, sf, turn], env=env, capture_output=True, text=True, timeout=600)
+        found.append(next((line.split("RESULT ")[1].split() for line in run.stdout.splitlines() if "RESULT" in line), run.stderr[-2000:]))
+    (rows, forecast, none, _), (again, forecast_again, files, unchanged) = found
+    assert int(rows) == int(again) > 0 and int(forecast) == int(forecast_again) > 0
+    assert int(none) == 0 < int(files) and unchanged == "True"
+
+
+def test_fitted_models_and_answers_are_stored(spark, sf):
+    models.service_level_model(spark, sf)
+    stored = spark.read.parquet(job_dir(spark, sf, "models", "service_level"))
+    assert stored.columns[4:] == ["features", "coefficients", "intercept", "n"] and stored.count() > 0
+    for runs in (1, 2):
+        fitted = models.demand_requirement_model(spark, sf).count()
+        log = spark.read.parquet(job_dir(spark, sf, "accuracy_log"))
+        assert log.groupBy("run_ts").count().orderBy("run_ts").collect()[-1]["count"] == fitted and log.select("run_ts").distinct().count() >= runs
+    answers = analog_what_if(spark, sf)
+    assert spark.read.parquet(job_dir(spark, sf, "analog_answers")).exceptAll(answers).count() == 0

@@ -123,3 +123,16 @@ def test_stream_equals_batch_with_restart(spark, made_up):
     batch = usage.sessions(df)
     assert final.count() == batch.count()
     assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
+
+
+def test_a_user_who_returns_after_the_watermark_goes_on_numbering(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(folder, "events")
+    visits = [(user, day) for day in range(0, 40, 8) for user in ("weekly", f"once{day}")]
+    rows = [(i, user, T0 + dt.timedelta(days=day), "Analog Days", False, T0 + dt.timedelta(days=day)) for i, (user, day) in enumerate(visits)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{i:02}"))
+    found = stream_usage_sessions(spark, os.path.join(src, "*"), os.path.join(folder, "out"), SCHEMA, files_per_batch=1)
+    batch = usage.sessions(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(r.session_no for r in found.where("user = 'weekly'").collect()) == [1, 2, 3, 4, 5]
+    assert found.exceptAll(batch).count() == 0 and batch.exceptAll(found).count() == 0
