@@ -107,10 +107,11 @@ def _walk(graph: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     for first in range(0, len(queries), 512):
         own = queries.iloc[first : first + 512]
         wanted = _matrix(own["embedding"])
-        near = _search(vectors, links, wanted)
-        best = np.argsort(-near, 1, kind="stable")[:, : 2 * k + 2]
+        near, node = _search(vectors, links, wanted, max(BEAM, 2 * k + 2))
+        first_ones = np.argsort(-near, 1, kind="stable")[:, : 2 * k + 2]
+        near, best = np.take_along_axis(near, first_ones, 1), np.take_along_axis(node, first_ones, 1)
         exact = np.einsum("qd,qkd->qk", wanted.astype(float), vectors[best].astype(float))
-        exact[~np.isfinite(np.take_along_axis(near, best, 1))] = -np.inf
+        exact[~np.isfinite(near)] = -np.inf
         # Ties go to the smaller node, as in the result; one more than asked for, as the query may find itself.
         order = np.lexsort((ids[best], -exact))[:, : k + 1]
         best, exact = np.take_along_axis(best, order, 1), np.take_along_axis(exact, order, 1)
@@ -119,28 +120,35 @@ def _walk(graph: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(found)[columns]
 
 
-def _search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """Inner products of queries with the vectors their search met; minus infinity for the others."""
+def _search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``beam`` nearest vectors that each query's search met: inner products, minus infinity where fewer, and positions."""
     n, m = len(vectors), len(queries)
-    near, followed = np.full((m, n), -np.inf, np.float32), np.zeros((m, n), bool)
     starts = np.arange(0, n, max(1, n // 64))
-    near[:, starts] = queries @ vectors[starts].T
-    step = min(STEP, n)
+    seen = np.zeros((m, n + 1), bool)
+    seen[:, starts] = seen[:, n] = True  # the last column stands for the missing links, numbered -1
+    near, node = queries @ vectors[starts].T, np.tile(starts, (m, 1))
+    followed, row = np.zeros(node.shape, bool), np.arange(m)[:, None]
     while True:
         open_ = np.where(followed, -np.inf, near)
+        step = min(STEP, open_.shape[1])
         best = np.argpartition(-open_, step - 1, 1)[:, :step]
-        worst = -np.partition(-near, BEAM - 1, 1)[:, BEAM - 1] if n >= BEAM else np.full(m, -np.inf)
-        value = np.take_along_axis(open_, best, 1)
-        query, k = np.nonzero((value > -np.inf) & (value >= worst[:, None]))
-        if not len(query):
-            return near
-        node = best[query, k]
-        followed[query, node] = True
-        query, other = np.repeat(query, links.shape[1]), links[node].ravel()
-        new = other >= 0
-        new[new] = near[query[new], other[new]] == -np.inf
-        query, other = np.divmod(np.unique(query[new] * np.int64(n) + other[new]), n)
-        near[query, other] = _products(queries, query, vectors, other)
+        going = np.take_along_axis(open_, best, 1) > -np.inf
+        if not going.any():
+            return near, node
+        np.put_along_axis(followed, best, True, 1)
+        met = links[np.take_along_axis(node, best, 1)]
+        met[~going] = -1
+        met = np.sort(met.reshape(m, -1), 1)
+        new = ~seen[row, met]
+        new[:, 1:] &= met[:, 1:] != met[:, :-1]
+        query, place = np.nonzero(new)
+        seen[query, met[query, place]] = True
+        product = np.full(met.shape, -np.inf, np.float32)
+        product[query, place] = _products(queries, query, vectors, met[query, place])
+        near, node, followed = np.hstack([near, product]), np.hstack([node, met]), np.hstack([followed, ~new])
+        if near.shape[1] > beam:
+            kept = np.argpartition(-near, beam - 1, 1)[:, :beam]
+            near, node, followed = (np.take_along_axis(x, kept, 1) for x in (near, node, followed))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFrame:
