@@ -71,11 +71,6 @@ def week_header_sql(c: str) -> str:
     )
 
 
-def decimal_or_null(text: str) -> Column:
-    """Cleaned text as a double when it is a plain decimal number, else NULL."""
-    return F.expr(decimal_sql(_ref(text)))
-
-
 def parse_number(c: str, percent: bool = False) -> Column:
     """Strip every ``,`` and ``%``, trim and parse; bad text is NULL.
 

@@ -166,8 +166,3 @@ def build_datamart(
 def duplicate_keys(dm: DataFrame) -> DataFrame:
     """Day-and-segment keys that occur more than once (should be empty)."""
     return dm.groupBy(*CALL_KEYS).count().where(F.col("count") > 1)
-
-
-def select_media(dm: DataFrame, media: str) -> DataFrame:
-    return dm.where(F.col("media") == media)
-

@@ -362,8 +362,3 @@ def wide_labels(long: DataFrame) -> DataFrame:
         "wide_label",
         F.when(F.col("n_sheets") > 1, F.concat_ws(": ", "sheet", "label")).otherwise(F.col("label")),
     )
-
-
-def stack_sheets(*frames: DataFrame) -> DataFrame:
-    """Stack per-sheet frames by column name; columns missing from a sheet become NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

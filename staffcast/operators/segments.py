@@ -94,17 +94,3 @@ def staffing_coverage_weekly(dm: DataFrame) -> DataFrame:
             "week_of", *SEGMENT_KEYS, "paired_days", "staffing_sum", "requirement_sum", "coverage", "understaffed_days"
         )
     )
-
-
-def filter_segment(dm: DataFrame, **keys: str) -> DataFrame:
-    """Rows of one segment (or a coarser slice): equality on any of the segment keys.
-
-    Plain equality predicates, so Spark pushes them into a Parquet scan.
-    """
-    unknown = set(keys) - set(SEGMENT_KEYS)
-    if unknown:
-        raise ValueError(f"not segment keys: {sorted(unknown)}")
-    out = dm
-    for k, v in keys.items():
-        out = out.where(F.col(k) == v)
-    return out

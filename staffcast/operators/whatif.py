@@ -7,7 +7,6 @@ is a batch job rather than a call per segment.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

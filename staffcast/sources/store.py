@@ -62,10 +62,6 @@ def append_accuracy_log(metrics: DataFrame, path: str, run_ts) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def path_join(*parts: str) -> str:
-    return os.path.join(*parts)
-
-
 # Column names of datamart exports, mapped to the library's names.
 DATAMART_EXPORT_NAMES = {
     "startDate per day": "date", "Language": "language", "USD": "location", "Req Media": "media",
