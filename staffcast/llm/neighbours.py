@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, over a neighbour graph built by NN-descent.
 
 Distinct vectors are dealt into shards of bounded size. In each the graph starts from random links; joins of links with
-links then give every vector the neighbours of its neighbours, of which it keeps the nearest. A query walks each shard's
-graph greedily, from the best vectors not yet followed to their neighbours, until none of its best is left to follow,
-and the shards' finds are merged. Equal vectors are one node, so copies cost nothing and ties are told apart at the end.
+links then give every vector the neighbours of its neighbours, of which it keeps the nearest. A tight group of vectors
+may link to nothing outside, so searches start from so many vectors that every other one is linked from a start. A query
+walks each shard's graph greedily, from the best vectors not yet followed to their neighbours, until none of its best is
+left to follow, and the shards' finds are merged. Equal vectors are one node, so copies cost nothing and ties are told apart at the end.
 """
 
 from __future__ import annotations
@@ -103,11 +104,11 @@ def _walk(graph: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     links = np.full((n, max(1, *map(len, lists))), -1)
     for i, others in enumerate(lists):
         links[i, : len(others)] = np.searchsorted(ids, others)
-    found = []
+    starts, found = _starts(links), []
     for first in range(0, len(queries), 512):
         own = queries.iloc[first : first + 512]
         wanted = _matrix(own["embedding"])
-        near, node = _search(vectors, links, wanted, max(BEAM, 2 * k + 2))
+        near, node = _search(vectors, links, starts, wanted, max(BEAM, 2 * k + 2))
         first_ones = np.argsort(-near, 1, kind="stable")[:, : 2 * k + 2]
         near, best = np.take_along_axis(near, first_ones, 1), np.take_along_axis(node, first_ones, 1)
         exact = np.einsum("qd,qkd->qk", wanted.astype(float), vectors[best].astype(float))
@@ -120,10 +121,19 @@ def _walk(graph: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(found)[columns]
 
 
-def _search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def _starts(links: np.ndarray) -> np.ndarray:
+    """Positions of vectors such that every vector is one of them or linked from one."""
+    reached, starts = np.zeros(len(links) + 1, bool), []  # the last place stands for the missing links, numbered -1
+    for i, others in enumerate(links):
+        if not reached[i]:
+            starts.append(i)
+            reached[others] = True
+    return np.array(starts)
+
+
+def _search(vectors: np.ndarray, links: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` nearest vectors that each query's search met: inner products, minus infinity where fewer, and positions."""
     n, m = len(vectors), len(queries)
-    starts = np.arange(0, n, max(1, n // 64))
     seen = np.zeros((m, n + 1), bool)
     seen[:, starts] = seen[:, n] = True  # the last column stands for the missing links, numbered -1
     near, node = queries @ vectors[starts].T, np.tile(starts, (m, 1))

@@ -31,6 +31,23 @@ def test_search_over_several_shards_finds_most(spark, monkeypatch):
     assert recall(rows, brute(vectors, vectors[::40])) >= 0.9
 
 
+def test_tight_groups_in_a_full_shard_are_found(spark):
+    rng = np.random.default_rng(4)
+    sizes = [40] * 200 + [100] * 83 + [84]
+    middles = np.repeat(rng.normal(size=(len(sizes), 64)), sizes, 0)
+    x = (middles + 0.2 * rng.normal(size=middles.shape)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert len(x) == neighbours.SHARD_SIZE
+    vectors = [(int(i), v.tolist()) for i, v in zip(rng.permutation(len(x)), x)]
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    rows = nearest(frame, frame.where("vec_id % 40 = 0")).collect()
+    group = dict(zip((i for i, _ in vectors), np.repeat(sizes, sizes)))
+    expected = brute(vectors, [v for v in vectors if v[0] % 40 == 0])
+    for size in (40, 100):
+        own = {q: found for q, found in expected.items() if group[q] == size}
+        assert recall([r for r in rows if r.query_id in own], own) >= 0.95, size
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     copies = [(i, [1.0, 0.0]) for i in range(100, 0, -1)]
     usable = copies + [(200, [0.5, 0.5]), (201, [-1.0, 3.0])]
