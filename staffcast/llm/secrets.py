@@ -63,7 +63,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return F.col("kind").isin(*(kinds.index(name) for name in names))
 
     weak = parts.where(among(*WEAK)).withColumn("place", F.explode(F.expr(f"sequence(start div {SCOPE} - 1, (end + {SCOPE}) div {SCOPE})")))
-    other = parts.select("row", F.col("start").alias("from"), F.col("end").alias("to"), (F.col("start") / SCOPE).cast("long").alias("place"), among(*IDENTIFIERS).alias("is_id"), among(*SECRETS).alias("is_secret"))
+    # The scope runs from a part's start or end, whichever is nearer, so both places count.
+    places = F.explode(F.expr(f"array_distinct(array(start div {SCOPE}, end div {SCOPE}))")).alias("place")
+    other = parts.select("row", F.col("start").alias("from"), F.col("end").alias("to"), places, among(*IDENTIFIERS).alias("is_id"), among(*SECRETS).alias("is_secret"))
     near = weak.join(other, ["row", "place"]).where(f"from <= end + {SCOPE} and to >= start - {SCOPE} and (to <= start or from >= end)")
     beside = near.groupBy("row", "kind", "start", "end").agg(F.bool_or("is_id").alias("id"), F.bool_or("is_secret").alias("secret"))
     linked = beside.where((among("id") & F.col("secret")) | (among("key") & F.col("id")) | (among("endpoint") & F.col("id") & F.col("secret")))
