@@ -9,18 +9,28 @@ from pyspark.sql import functions as F
 _PARTS = 1 << 20
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, size: int) -> list[tuple]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, size: int, least: int = 0) -> list[tuple]:
     """Texts and labels of about ``size`` documents, or of all that are labelled where there are fewer.
 
+    Of each value of the label there are about ``least`` at least, or all it has: rare values add as many as they lack.
+    """
+    return [row[:2] for row in sample_with_shares(docs, labels, label, learn, size, least)]
+
+
+def sample_with_shares(docs: DataFrame, labels: DataFrame, label: str, learn: Column, size: int, least: int) -> list[tuple]:
+    """The labelled sample, with each row's chance of being chosen, which is the same for all rows of one label value.
+
     They are chosen by a hash of their ids, so a document is in or out whatever the order of the rows. ``learn`` tells by
     ``doc_id`` which may be used. Documents without an id or label are left out, repeated ones count once.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & learn).select("doc_id", F.col(label).alias("label"))
-    share = size / max(1, known.count())
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(label)), F.lit(_PARTS)) < share * _PARTS).dropDuplicates(["doc_id"])
+    numbers = known.groupBy("label").agg(F.count("*").alias("number"))
+    share = F.least(F.lit(1.0), F.greatest(F.lit(size / max(1, known.count())), F.lit(float(least)) / F.col("number")))
+    known = known.join(F.broadcast(numbers), "label").select("doc_id", "label", share.alias("share"))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(label)), F.lit(_PARTS)) < F.col("share") * _PARTS).dropDuplicates(["doc_id"])
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    found = rows.orderBy("doc_id").select("text", "label").toArrow()
-    return list(zip([text or b"" for text in found["text"].to_pylist()], found["label"].to_pylist()))
+    found = rows.orderBy("doc_id").select("text", "label", "share").toArrow()
+    return list(zip([text or b"" for text in found["text"].to_pylist()], found["label"].to_pylist(), found["share"].to_pylist()))
 
 
 def logistic(x: np.ndarray) -> np.ndarray:

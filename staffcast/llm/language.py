@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from staffcast.llm.labels import labelled_sample, logistic
 from staffcast.llm.text import LOWER, held_out, read_documents, utf8
 
-TRAINING_DOCS = 1500
+#: Documents to learn from, and those of each language at least, so that rare ones are known too.
+TRAINING_DOCS, LEAST_DOCS = 1500, 50
 FOLDS, HELD_OUT = 4, 2
 UNDETERMINED = "und"
 #: Languages by family; one that is not listed is a family of its own.
@@ -104,8 +105,8 @@ class LanguageModel:
 
 
 def language_model(docs: DataFrame, size: int = TRAINING_DOCS) -> LanguageModel:
-    """A model of about ``size`` documents with a language outside the held-out fold."""
-    return LanguageModel(labelled_sample(docs, docs, "lang", ~held_out(FOLDS, HELD_OUT), size))
+    """A model of about ``size`` documents with a language outside the held-out fold, and more where languages are rare."""
+    return LanguageModel(labelled_sample(docs, docs, "lang", ~held_out(FOLDS, HELD_OUT), size, LEAST_DOCS))
 
 
 def languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffcast.llm.labels import calibrated, calibration, labelled_sample
+from staffcast.llm.labels import calibrated, calibration, sample_with_shares
 from staffcast.llm.text import SpanHashes, blocks, hashed_words, held_out, read_documents, sums, utf8
 
-TRAINING_DOCS = 2000
+#: Documents to learn from, and toxic and clean ones each at least: markers need many different contexts.
+TRAINING_DOCS, LEAST_DOCS = 2000, 200
 FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
 #: Different words before a marker in toxic documents at least, and how many times as often as in clean ones.
@@ -28,8 +29,8 @@ EPOCHS, RATE = 40, 0.5
 class ToxicField:
     """The field: odds of each marker word being toxic, odds of going from one tag to the next, and the calibration."""
 
-    def __init__(self, sample: list[tuple[bytes, int]]):
-        texts, labels = [text for text, _ in sample], np.array([label for _, label in sample], int)
+    def __init__(self, sample: list[tuple[bytes, int, float]]):
+        texts, labels = [text for text, _, _ in sample], np.array([label for _, label, _ in sample], int)
         words, _, _, counts = hashed_words(texts, SpanHashes())
         toxic = np.repeat(labels, counts) == 1
         self.markers = self._find_markers(words, toxic)
@@ -37,6 +38,9 @@ class ToxicField:
         self._fit(self._known(words), toxic, counts)
         # One more text without toxic words counts as clean, so that without any labels nothing is toxic.
         self.weights = calibration(np.append(self._amount(texts), 0), np.append(labels, 0))
+        # Where toxic documents were likelier to be chosen than clean ones, they are rarer than the sample says.
+        shares = {label: share for _, label, share in sample}
+        self.weights[0] -= np.log(shares.get(1, 1) / shares.get(0, 1)) if len(shares) > 1 else 0
 
     @staticmethod
     def _find_markers(words: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -143,8 +147,8 @@ def _chain(odds: np.ndarray, step: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def toxic_field(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS) -> ToxicField:
-    """A field learned from about ``size`` labelled documents outside the held-out fold."""
-    return ToxicField(labelled_sample(docs, labels, "toxic", ~held_out(FOLDS, HELD_OUT), size))
+    """A field learned from about ``size`` labelled documents outside the held-out fold, and more where toxic ones are rare."""
+    return ToxicField(sample_with_shares(docs, labels, "toxic", ~held_out(FOLDS, HELD_OUT), size, LEAST_DOCS))
 
 
 def toxicity(docs: DataFrame, field: ToxicField, keep: list[str]) -> DataFrame:

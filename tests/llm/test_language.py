@@ -26,6 +26,14 @@ def test_unseen_texts_and_odd_ones(spark):
     assert LanguageModel([]).predict(b"abc") == ("und", 0.0) and LanguageModel([(b"abc", "en")]).predict(b"abd") == ("en", 1.0)
 
 
+def test_a_rare_language_is_learned(spark):
+    rng = random.Random(8)
+    rows = [(i, text(language, rng), language) for i, language in enumerate((["en"] * 199 + ["xx"]) * 40)]
+    model = language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), size=100)
+    unseen = [(language, text(language, rng)) for language in ("en", "xx") for _ in range(50)]
+    assert np.mean([model.predict(t.encode())[0] == language for language, t in unseen]) > 0.97
+
+
 def test_held_out_documents_of_the_samples(spark, folder):
     rows = {r.doc_id: r for r in predicted_languages(spark, folder).collect()}
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 4 == 2) and 0 <= r.score <= 1 for i, r in rows.items())

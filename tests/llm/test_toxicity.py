@@ -53,6 +53,17 @@ def test_unseen_documents_and_their_toxic_words_are_found(spark):
     assert without_toxic(docs.limit(0), labels).count() == 0 and without_toxic(docs, labels.limit(0)).count() == 800
 
 
+def test_rare_toxic_documents_are_learned_and_stay_rare(spark):
+    made = sample(12_000)
+    made = [(i, t, y) for i, t, y in made if not y or i % 240 == 0]  # 50 toxic ones among 9,050
+    docs, labels = spark.createDataFrame([d[:2] for d in made], "doc_id long, text string"), spark.createDataFrame([d[::2] for d in made], "doc_id long, toxic int")
+    field = toxic_field(docs, labels, size=500)
+    unseen = sample(2000, seed=6)
+    scores = field.score([t.encode() for _, t, _ in unseen], SpanHashes())[0]
+    toxic = np.array([y for _, _, y in unseen]) == 1
+    assert np.mean(scores[toxic] >= 0.3) > 0.9 and np.mean(scores[~toxic]) < 0.01
+
+
 def test_held_out_documents_of_the_samples(spark, folder):
     rows = {r.doc_id: r for r in toxicity_scores(spark, folder).collect()}
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 4 == 2) and 0 <= r.score <= 1 for i, r in rows.items())
