@@ -16,7 +16,7 @@ from staffcast.llm.labels import calibrated, calibration, sample_with_shares
 from staffcast.llm.text import SpanHashes, blocks, hashed_words, held_out, read_documents, sums, utf8
 
 #: Documents to learn from, and toxic and clean ones each at least: markers need many different contexts.
-TRAINING_DOCS, LEAST_DOCS = 2000, 200
+TRAINING_DOCS, LEAST_DOCS = 3000, 200
 FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
 #: Different words before a marker in toxic documents at least, and how many times as often as in clean ones.
@@ -31,7 +31,10 @@ class ToxicField:
 
     def __init__(self, sample: list[tuple[bytes, int, float]]):
         texts, labels = [text for text, _, _ in sample], np.array([label for _, label, _ in sample], int)
-        words, _, _, counts = hashed_words(texts, SpanHashes())
+        # Hashing takes many times a text's size in memory, so it goes by blocks.
+        hashes, found = SpanHashes(), [(np.zeros(0, np.uint64), np.zeros(0, int))]
+        found += [hashed_words(block, hashes)[::3] for block in blocks(texts)]
+        words, counts = map(np.concatenate, zip(*found))
         toxic = np.repeat(labels, counts) == 1
         self.markers = self._find_markers(words, toxic)
         self.odds, self.step = np.full(len(self.markers) + 1, -3.0), np.zeros((2, 2))

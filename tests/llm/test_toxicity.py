@@ -1,4 +1,5 @@
 import itertools
+import os
 import random
 import zlib
 
@@ -71,6 +72,12 @@ def test_held_out_documents_of_the_samples(spark, folder):
     assert np.mean([r.toxic == rows[r.doc_id].predicted for r in labels]) > 0.9
 
 
+def test_most_toxic_documents_of_a_larger_sample_are_found(spark, folder):
+    larger = os.path.join(os.path.dirname(folder), "sf0.1")
+    found = toxicity_scores(spark, larger).where("held_out").join(spark.read.parquet(f"{larger}/labels.parquet").where("toxic = 1"), "doc_id")
+    assert np.mean([r.predicted for r in found.select("predicted").collect()]) > 0.9
+
+
 def test_hashes_do_not_depend_on_the_place():
     values = np.frombuffer(b"abc abd abc", np.uint8)
     a, b, c = SpanHashes().of(values, np.array([0, 4, 8]), np.array([3, 7, 11]))
