@@ -192,9 +192,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle_words: int = S
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id, with all its columns.
 
-    A document without an id goes by a negative number made from its text. Of rows with the same id one stays.
+    A document without an id goes by a negative number made from its text. Rows with the same id but different texts are
+    different documents, which replace each other only within a group; of repeated rows one stays.
     """
-    key = F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63))))
+    number = F.xxhash64("text")
+    key = F.struct(F.coalesce("doc_id", number.bitwiseOR(F.lit(-(1 << 63)))).alias("id"), number.alias("text"))
     kept = near_duplicates(docs.select(key.alias("key"), "text"), "key", shingle_words, most).where("key = component_id").select("key")
     whole = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc"))
     return whole.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")

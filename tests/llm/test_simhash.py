@@ -82,6 +82,13 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates(docs.limit(0)).count() == 0 and without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_do_not_replace_each_other(spark):
+    text = "some words that are said here more than once and then again " * 3
+    rows = [(1, text)] + [(i, t) for i in range(2, 12) for t in (text, f"text {i} has words of its own, {i * 77} of them, like {i * i}")]
+    stay = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, stay.collect())) == [rows[0], *rows[2::2]]
+
+
 def test_groups_of_the_sample_documents(spark, folder):
     texts = dict(tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
     prints = {i: fingerprint(t) for i, t in texts.items()}
