@@ -1,9 +1,27 @@
 """Comparing a Spark result with a reference result row by row."""
 
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+TABLES = [
+    "call_feed", "fte_feed", "occupancy_feed", "hybrid_feed", "planner_cells", "usage_events",
+    "analog_requests", "point_requests", "period_requests", "shock_requests",
+]
+
+
+def duck_for(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v):
     if v is None or v is pd.NaT or v is pd.NA:

@@ -2,7 +2,6 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -10,11 +9,6 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-TABLES = [
-    "call_feed", "fte_feed", "occupancy_feed", "hybrid_feed", "planner_cells", "usage_events",
-    "analog_requests", "point_requests", "period_requests", "shock_requests",
-]
-
 
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -47,13 +41,3 @@ def sf():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

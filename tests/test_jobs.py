@@ -6,10 +6,9 @@ import sys
 import tempfile
 
 import pytest
-from compare import assert_same_rows
+from compare import REPO, assert_same_rows
 from pyspark.sql import functions as F
 
-from conftest import REPO
 from staffcast.plans import batch, jobs, models
 from staffcast.plans.analogs import analog_what_if
 from staffcast.plans.datamart import datamart_from
