@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import xxhash
 
-from staffcast.llm.components import smallest_reachable
+from staffcast.llm.components import contracted, smallest_reachable
 from staffcast.llm.simhash import document_groups, fingerprints, links, near_duplicates, without_near_duplicates
 
 
@@ -69,6 +69,15 @@ def test_a_long_chain_is_one_component(spark):
     assert found == {i: 900 if i <= 100 else 701 for i in range(300)}
 
 
+def test_only_linked_nodes_enter_the_next_round(spark):
+    nodes = spark.createDataFrame([(i, i) for i in range(300)], "node long, low long")
+    pairs = [(i, i + 1) for i in range(0, 100, 2)] + [(i, i + 1) for i in range(200, 299)]
+    moves, joined, left = contracted(nodes.where("node < 100 or node >= 200"), spark.createDataFrame(pairs, "a long, b long"), 1)
+    ends = {x for r in left.collect() for x in r}
+    assert {r.node for r in joined.where("linked").collect()} == ends and all(200 <= end < 300 for end in ends)
+    assert moves.count() == 200 and joined.where("not linked and node < 100").count() == 50
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "some words that are said here more than once and then again " * 3
     rows = [(5, text, "a"), (3, text, "b"), (3, text, "b"), (9, "quite another text with its own words", None), (None, text, None), (None, "nobody knows the id of this one", "x"), (7, None, "y"), (8, "", "z")]
