@@ -18,11 +18,12 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 STRONG = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 ASSIGNED_CHARACTERS = 12
 #: Kinds that count only beside others: identifiers, unnamed secrets of mixed characters, and endpoints.
-#: Unnamed secrets have up to 128 characters, as keys of 96 bytes do; 76 are a line of an encoded attachment.
+#: An unnamed secret has 32 characters or more. A line of an encoded attachment, which has another such line right before
+#: or after it, and encoded data that is announced as such are none.
 WEAK = {
     "id": r"""(?i)\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
-    "key": r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?![A-Za-z0-9+/]{76}(?![A-Za-z0-9+/]))[A-Za-z0-9+/]{32,128}(?![A-Za-z0-9+/])",
-    "endpoint": r"""(?i)\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{4,}|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}\b""",
+    "key": r"(?<![A-Za-z0-9+/])(?<![A-Za-z0-9+/]{40}\r?\n)(?<!base64,)(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{32,}+(?!\r?\n[A-Za-z0-9+/]{40})",
+    "endpoint": r"""(?i)\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{4,}|(?<![a-z0-9.-])[a-z0-9-]++(?=\.)[a-z0-9.-]*+(?<=[a-z0-9-]):[0-9]{2,5}\b""",
 }
 #: Which part of a credential each kind is.
 IDENTIFIERS, SECRETS = ("access", "id"), ("assign", "hex", "key")
