@@ -35,14 +35,17 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def read_table_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at ``path``, or ``None`` when nothing has been written there."""
+    """The Parquet table at ``path``, or ``None`` when nothing has been written there.
+
+    Any other trouble with the table raises, so that a caller never takes a damaged table for a missing one.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder yet, or a first write that was cut off
+            return None
+        raise
 
 
 def save_models(models: DataFrame, path: str) -> DataFrame:

@@ -187,6 +187,26 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return df
 
 
+#: A stream of files skips new ones that are this much older than the newest; copied files keep their old times.
+MAX_FILE_AGE = "36500d"
+
+
+def stream_table(spark: SparkSession, root: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """One Parquet input table under ``root`` as a stream of the files it has and those that are added; zone-less times are UTC."""
+    path = table_path(root, table)
+    schema = _stored_schema(spark, path)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = file_stamps(spark, path)
+    if len(files) == 1 and os.path.basename(files[0][0]) == os.path.basename(path):
+        # A table stored as one file: a stream needs a folder, so take that file's, restricted to its name.
+        reader, path = reader.option("pathGlobFilter", os.path.basename(path)), os.path.dirname(path)
+    rows = reader.parquet(path)
+    zoneless = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    return rows.withColumns({c: F.convert_timezone(F.lit("UTC"), F.current_timezone(), c).cast("timestamp") for c in zoneless})
+
+
 class Inputs:
     """Lazily opened input tables of one data folder, shared by the jobs of one run."""
 
