@@ -1,19 +1,24 @@
-"""Streaming jobs."""
+"""Streaming jobs over the usage log."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from staffcast.plans.jobs import job_dir
-from staffcast.sources.tables import table_path
-from staffcast.streaming.sessions import stream_usage_sessions
+from staffcast.sources.tables import stream_table
+from staffcast.streaming.tracking import follow_log
+
+
+def _followed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Sessions and visits of the log so far; each run reads only what was added since the last one."""
+    return follow_log(stream_table(spark, root, "usage_events"), job_dir(spark, root, "usage_tracking_stream"))
 
 
 def usage_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Sessionize the usage log as a stream, from a fresh checkpoint, to the end of input."""
-    source = table_path(root, "usage_events")
-    schema = spark.read.parquet(source).schema
-    out = job_dir(spark, root, "usage_stream", uuid.uuid4().hex)
-    return stream_usage_sessions(spark, source, out, schema)
+    """Sessions of the usage log, read as a stream that takes up where it stopped."""
+    return _followed(spark, root)[0]
+
+
+def usage_tracking_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Tool visits of the usage log, recorded together with their sessions as each session ends."""
+    return _followed(spark, root)[1]

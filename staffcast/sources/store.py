@@ -29,8 +29,8 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
             writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
     reader = df.sparkSession.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
+    # Parquet files of an empty partitioned table tell no schema.
+    reader = reader.option("header", True) if fmt == "csv" else reader.schema(df.schema)
     return reader.load(path)
 
 

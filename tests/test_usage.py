@@ -11,10 +11,13 @@ import random
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from staffcast.operators import usage
-from staffcast.streaming.sessions import stream_usage_sessions
+from staffcast.plans import streams
+from staffcast.plans import usage as plans
+from staffcast.streaming import tracking
 
 T0 = dt.datetime(2024, 3, 1, 23, 50, 0)
 TOOLS = ["Analog Days", "Daily Datamart", "Planner Extract", "Scenario Models", None]
@@ -109,30 +112,71 @@ def test_exact_gap_continues(spark):
     assert [r.events for r in sess] == [2, 1]
 
 
-def test_stream_equals_batch_with_restart(spark, made_up):
+def _follow(spark, folder, **options):
+    events = spark.readStream.schema(SCHEMA).options(**options).parquet(os.path.join(folder, "events", "*"))
+    return tracking.follow_log(events, os.path.join(folder, "out"))
+
+
+def _arrive(spark, folder, rows, part):
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "events", f"part{part:02}"))
+
+
+def _same(found, expected):
+    return found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_stream_equals_batch_with_stops(spark, made_up, monkeypatch):
     rows, df = made_up
     rows = sorted(rows, key=lambda r: r[5])  # stored in arrival order, as the log is
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    src, out = os.path.join(folder, "events"), os.path.join(folder, "out")
-    half = len(rows) // 2
-    spark.createDataFrame(rows[:half], SCHEMA).coalesce(1).write.parquet(os.path.join(src, "part1"))
-    first = stream_usage_sessions(spark, os.path.join(src, "*"), out, SCHEMA)
-    assert first.count() > 0
-    spark.createDataFrame(rows[half:], SCHEMA).coalesce(1).write.parquet(os.path.join(src, "part2"))
-    final = stream_usage_sessions(spark, os.path.join(src, "*"), out, SCHEMA)
-    batch = usage.sessions(df)
-    assert final.count() == batch.count()
-    assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
+    third = len(rows) // 3
+    for part in range(4):
+        _arrive(spark, folder, rows[part * third // 4 : (part + 1) * third // 4], part)
+    sessions, visits = _follow(spark, folder, maxFilesPerTrigger=1)
+    so_far = spark.createDataFrame(rows[:third], SCHEMA)
+    assert _same(sessions, usage.sessions(so_far)) and _same(visits, usage.tool_visits(so_far))
+
+    _arrive(spark, folder, rows[third : 2 * third], 4)
+    _arrive(spark, folder, rows[2 * third :], 5)
+    save = tracking.save_table
+
+    def save_visits_only(table, path, **options):
+        if path.endswith("sessions") and table.count():
+            raise RuntimeError("stopped")
+        return save(table, path, **options)
+
+    with monkeypatch.context() as patch:  # a stop between the two writes of a batch
+        patch.setattr(tracking, "save_table", save_visits_only)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            _follow(spark, folder, maxFilesPerTrigger=1)
+    sessions, visits = _follow(spark, folder, maxFilesPerTrigger=1)
+    assert _same(sessions, usage.sessions(df)) and _same(visits, usage.tool_visits(df))
+    recorded = spark.read.parquet(os.path.join(folder, "out", "sessions"))
+    assert 0 < recorded.count() < sessions.count()
 
 
 def test_a_user_who_returns_after_the_watermark_goes_on_numbering(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    src = os.path.join(folder, "events")
-    visits = [(user, day) for day in range(0, 40, 8) for user in ("weekly", f"once{day}")]
-    rows = [(i, user, T0 + dt.timedelta(days=day), "Analog Days", False, T0 + dt.timedelta(days=day)) for i, (user, day) in enumerate(visits)]
-    for i, row in enumerate(rows):
-        spark.createDataFrame([row], SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{i:02}"))
-    found = stream_usage_sessions(spark, os.path.join(src, "*"), os.path.join(folder, "out"), SCHEMA, files_per_batch=1)
-    batch = usage.sessions(spark.createDataFrame(rows, SCHEMA))
+    users = [(user, day) for day in range(0, 40, 8) for user in ("weekly", f"once{day}")]
+    rows = [(i, user, T0 + dt.timedelta(days=day), "Analog Days", False, T0 + dt.timedelta(days=day)) for i, (user, day) in enumerate(users)]
+    for part in range(5):
+        _arrive(spark, folder, rows[2 * part : 2 * part + 2], part)
+    found, _ = _follow(spark, folder, maxFilesPerTrigger=1)
     assert sorted(r.session_no for r in found.where("user = 'weekly'").collect()) == [1, 2, 3, 4, 5]
-    assert found.exceptAll(batch).count() == 0 and batch.exceptAll(found).count() == 0
+    assert _same(found, usage.sessions(spark.createDataFrame(rows, SCHEMA)))
+
+
+def test_a_session_that_outlasts_the_watermark_keeps_its_visits(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    times = [T0 + dt.timedelta(seconds=190 * i) for i in range(4000)]  # almost nine days without a pause
+    rows = [(i, "always", t, TOOLS[i // 100 % 4], False, t) for i, t in enumerate(times)]
+    for part in range(4):
+        _arrive(spark, folder, rows[part * 1000 : (part + 1) * 1000], part)
+    sessions, visits = _follow(spark, folder, maxFilesPerTrigger=1)
+    assert [(r.events, r.session_no) for r in sessions.collect()] == [(4000, 1)]
+    assert _same(visits, usage.tool_visits(spark.createDataFrame(rows, SCHEMA)))
+
+
+def test_streams_over_the_sample_log(spark, sf):
+    assert _same(streams.usage_tracking_stream(spark, sf), plans.tool_visits(spark, sf))
+    assert _same(streams.usage_sessions_stream(spark, sf), plans.usage_sessions(spark, sf))
