@@ -1,11 +1,11 @@
 """Per-segment model fitting as aggregations.
 
-Instead of fitting one model per segment in a loop, every fit is two passes of
-grouped aggregation over the training rows: first the means, then the centred
-co-moments ``sum((x_i - m_i)(x_j - m_j))`` and ``sum((x_i - m_i)(y - m_y))``.
-Partial aggregation combines them map-side, so a segment of any size is reduced
-without gathering its rows. Only the resulting p x p moment matrices (one row
-per segment) reach Python, where ``mapInPandas`` solves each small system.
+Instead of fitting one model per segment in a loop, every fit reads the training
+rows once. Each task reduces its rows of a segment to their number, means and
+centred co-moments ``sum((x_i - m_i)(x_j - m_j))``, and such summaries merge
+exactly, whatever the means of their parts. So a segment of any size is fitted
+without gathering its rows: only one small matrix per task and segment is
+shuffled, and the merged one is solved where it arrives.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffcast.functions.sql import sql_over
 from staffcast.operators.windows import SEGMENT_KEYS
 
 TEST_SHARE = 0.2
@@ -91,41 +90,80 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+class Moments:
+    """Number, means and centred co-moments of some rows; two of them add up to those of all their rows."""
+
+    __slots__ = ("n", "mean", "products")
+
+    def __init__(self, n: float, mean: np.ndarray, products: np.ndarray):
+        self.n, self.mean, self.products = n, mean, products
+
+    @classmethod
+    def of(cls, x: np.ndarray) -> Moments:
+        # Relative to the first row, a constant column has exactly no spread.
+        mean = x[0] + (x - x[0]).mean(axis=0)
+        centred = x - mean
+        return cls(len(x), mean, centred.T @ centred)
+
+    def __add__(self, other: Moments) -> Moments:
+        n, apart = self.n + other.n, other.mean - self.mean
+        products = self.products + other.products + np.outer(apart, apart) * (self.n * other.n / n)
+        return Moments(n, self.mean + apart * (other.n / n), products)
+
+
+#: Segments whose summaries a task holds at once before it passes them on.
+HELD_SEGMENTS = 2000
+
+
+def _summaries(keys: list[str], columns: list[str]):
+    """Each task's rows as one summary per segment."""
+
+    def rows(held: dict[tuple, Moments]) -> pd.DataFrame:
+        found = [(*key, m.n, m.mean, m.products.ravel()) for key, m in held.items()]
+        return pd.DataFrame(found, columns=[*keys, "n", "mean", "products"])
+
+    def summarise(batches):
+        held: dict[tuple, Moments] = {}
+        for pdf in batches:
+            values = pdf[columns].to_numpy(dtype=float)
+            for key, at in pdf.groupby(keys, sort=False, dropna=False).indices.items():
+                key, own = key if isinstance(key, tuple) else (key,), Moments.of(values[at])
+                held[key] = held[key] + own if key in held else own
+            if len(held) > HELD_SEGMENTS:
+                yield rows(held)
+                held = {}
+        yield rows(held)
+
+    return summarise
+
+
 def comoments(train: DataFrame, features: list[str], target: str | None, keys: list[str]) -> DataFrame:
-    """Centred co-moments per group: ``n``, means, upper-triangle ``sxx`` and ``sxy``, ``syy``.
+    """Centred co-moments per group: ``n``, ``x_mean``, upper-triangle ``sxx``, and with a target ``y_mean``, ``sxy`` and ``syy``.
 
-    Two aggregation passes: means first, then sums of centred products, which
-    keeps the sums well conditioned when features differ by orders of magnitude.
-    The p(p+1)/2 product sums are generated as one SQL statement.
+    One pass over the rows. A column with a missing value makes its moments NaN.
     """
     if not keys:
         raise ValueError("comoments needs at least one grouping key")
-    spark = train.sparkSession
-    cols = list(features) + ([target] if target else [])
-    key_list = ", ".join(_q(k) for k in keys)
-    group = f"GROUP BY {key_list}"
-    select_keys = f"{key_list}, "
-    means_sql = (
-        f"SELECT {select_keys}count(1) AS n, "
-        + ", ".join(f"avg({_q(c)}) AS {_q('m__' + c)}" for c in cols)
-        + f" FROM {{train}} {group}"
-    )
-    means = sql_over(spark, means_sql, train=train)
-    joined = train.join(means, keys)
-    centred = {c: f"({_q(c)} - {_q('m__' + c)})" for c in cols}
-    sxx = ", ".join(f"sum({centred[features[i]]} * {centred[features[j]]})" for i, j in _pairs(len(features)))
-    parts = [
-        "first(n) AS n",
-        "array(" + ", ".join(f"first({_q('m__' + c)})" for c in features) + ") AS x_mean",
-        f"array({sxx}) AS sxx",
-    ]
-    if target:
-        parts += [
-            f"first({_q('m__' + target)}) AS y_mean",
-            "array(" + ", ".join(f"sum({centred[f]} * {centred[target]})" for f in features) + ") AS sxy",
-            f"sum({centred[target]} * {centred[target]}) AS syy",
-        ]
-    return sql_over(spark, f"SELECT {select_keys}{', '.join(parts)} FROM {{joined}} {group}", joined=joined)
+    columns, p = [*features, *([target] if target else [])], len(features)
+    group = [train.schema[k] for k in keys]
+    numbers = T.ArrayType(T.DoubleType())
+    summary = T.StructType([*group, T.StructField("n", T.LongType()), T.StructField("mean", numbers), T.StructField("products", numbers)])
+    fields = {"x_mean": numbers, "sxx": numbers} | ({"y_mean": T.DoubleType(), "sxy": numbers, "syy": T.DoubleType()} if target else {})
+    upper = np.triu_indices(p)
+
+    def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        total = None
+        for n, mean, products in zip(parts["n"], parts["mean"], parts["products"]):
+            part = Moments(n, np.asarray(mean), np.reshape(products, (len(columns), len(columns))))
+            total = part if total is None else total + part
+        row = [*key, total.n, total.mean[:p], total.products[:p, :p][upper]]
+        if target:
+            row += [total.mean[p], total.products[:p, p], total.products[p, p]]
+        return pd.DataFrame([row], columns=[*keys, "n", *fields])
+
+    parts = train.select(*keys, *(F.col(_q(c)).cast("double").alias(c) for c in columns)).mapInPandas(_summaries(keys, columns), summary)
+    merged = T.StructType([*group, T.StructField("n", T.LongType()), *(T.StructField(name, kind) for name, kind in fields.items())])
+    return parts.groupBy(*keys).applyInPandas(merge, merged)
 
 
 def _unpack(upper: list[float], p: int) -> np.ndarray:
@@ -247,14 +285,18 @@ def _pca_solver(keys: list[str], p: int, variance: float):
             out = []
             for row in pdf.itertuples(index=False):
                 rec = row._asdict()
-                scales = np.asarray(rec["scales"], dtype=float)
-                cov = _unpack(list(rec["sxx"]), p) / np.outer(scales, scales)
+                products = _unpack(list(rec["sxx"]), p)
+                if not np.isfinite(products).all():
+                    continue
+                scales = np.sqrt(np.diag(products) / rec["n"])
+                scales[scales == 0] = 1.0
+                cov = products / np.outer(scales, scales)
                 vals, vecs = np.linalg.eigh(cov)
                 order = np.argsort(vals)[::-1]
                 vals = np.clip(vals[order], 0.0, None)
                 vecs = vecs[:, order]
                 total = vals.sum()
-                if not np.isfinite(total) or total <= 0:
+                if total <= 0:
                     continue
                 share = vals / total
                 k = int(np.searchsorted(np.cumsum(share) > variance, True) + 1)
@@ -271,7 +313,7 @@ def _pca_solver(keys: list[str], p: int, variance: float):
                     "k": k,
                     "explained": [float(x) for x in share[:k]],
                     "loadings": loadings,
-                    "means": [float(x) for x in rec["means"]],
+                    "means": [float(x) for x in rec["x_mean"]],
                     "scales": [float(x) for x in scales],
                 })
             yield pd.DataFrame(out, columns=[*keys, "n_train", "k", "explained", "loadings", "means", "scales"])
@@ -289,15 +331,7 @@ def fit_pca(train: DataFrame, features: list[str], keys: list[str] | None = None
     so that its largest-magnitude loading is positive.
     """
     keys = keys if keys is not None else SEGMENT_KEYS
-    sds = ", ".join(
-        f"CASE WHEN coalesce(stddev_pop({_q(f)}), 0) = 0 THEN 1.0D ELSE stddev_pop({_q(f)}) END" for f in features
-    )
-    key_list = ", ".join(_q(k) for k in keys)
-    scales = sql_over(
-        train.sparkSession,
-        f"SELECT {key_list}, array({sds}) AS scales FROM {{train}} GROUP BY {key_list}", train=train
-    )
-    moments = comoments(train, features, None, keys).join(scales, keys).withColumnRenamed("x_mean", "means")
+    moments = comoments(train, features, None, keys)
     schema = T.StructType(
         [train.schema[k] for k in keys]
         + [

@@ -37,6 +37,21 @@ def test_ols_matches_lstsq(spark):
         assert fit[seg].coef == pytest.approx(list(sol[1:]), rel=1e-8, abs=1e-10)
 
 
+def test_summaries_of_any_parts_merge_to_those_of_all_rows():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(500, 4)) * [1e6, 1, 1e-6, 0] + [1e9, 0, 1e3, 0.1]  # far from zero, badly scaled, one constant
+    whole = models.Moments.of(x)
+    for cuts in ([1, 2, 250], range(1, 500), [499]):
+        parts = [models.Moments.of(part) for part in np.split(x, list(cuts))]
+        total = parts[0]
+        for part in parts[1:]:
+            total = total + part
+        centred = x - x.mean(axis=0)
+        assert total.n == 500 and total.mean == pytest.approx(whole.mean, rel=1e-14)
+        assert total.products[:3, :3] == pytest.approx((centred.T @ centred)[:3, :3], rel=1e-6, abs=1e-6)
+        assert (total.products[3] == 0).all() and total.mean[3] == 0.1
+
+
 def test_ols_constant_feature_gets_zero(spark):
     rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=i), "S", "OPI", "USD", "L3", float(a), float(b), 5.0,
              1.0 + 2.0 * a + 3.0 * b) for i, (a, b) in enumerate([(0, 0), (1, 0), (0, 1), (1, 1), (2, 1), (3, 5)])]
