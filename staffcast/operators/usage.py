@@ -142,84 +142,53 @@ def visits_from_sessioned(sessioned: DataFrame, gap_seconds: int = GAP_SECONDS,
     """Tool visits from events that already carry ``session_no``.
 
     An event without a tool inherits the last tool seen in its session. Visits
-    are runs of equal (inherited) tools. Both steps use the same two-level scan
-    as sessionizing: runs are found within (user, chunk), and the tool carried
-    into a chunk comes from per-chunk summaries.
+    are runs of equal (inherited) tools. As in sessionizing, events are ordered
+    within (user, time chunk) only. Each chunk of a session becomes one row with
+    the events at which its tool changes; what these rows need from other chunks
+    (the tool carried in, the visits counted so far, when the next one starts)
+    comes from ordering the rows of a session. Events are shuffled once, and
+    nothing is joined back to them.
     """
-    sessioned = _chunked(sessioned.select("event_id", "user", "ts", "tool", "is_end", "session_no"), chunk_seconds)
-    sess = sessions_from_events(sessioned.drop("chunk"), gap_seconds).select(
-        "user", "session_no", F.col("ended_at").alias("session_ended_at"), F.col("end_reason").alias("session_end")
+    ev = _chunked(sessioned.select("event_id", "user", "ts", "tool", "is_end", "session_no"), chunk_seconds)
+    here = Window.partitionBy("user", "session_no", "chunk").orderBy(*EVENT_ORDER)
+    ev = ev.withColumn("known", F.last("tool", ignorenulls=True).over(here.rowsBetween(Window.unboundedPreceding, 0)))
+    turns = (F.row_number().over(here) == 1) | ~F.lag("known").over(here).eqNullSafe(F.col("known"))
+    parts = ev.withColumn("turns", turns).groupBy("user", "session_no", "chunk").agg(
+        F.max(F.struct(*EVENT_ORDER, "is_end")).alias("last"),
+        F.sort_array(F.collect_list(F.when(F.col("turns"), F.struct(*EVENT_ORDER, "known")))).alias("turns"),
     )
-    in_part = Window.partitionBy("user", "chunk", "session_no").orderBy(*EVENT_ORDER)
-    filled_here = F.last("tool", ignorenulls=True).over(in_part.rowsBetween(Window.unboundedPreceding, 0))
-    ev = sessioned.withColumn("_fill_here", filled_here)
 
-    # Tool carried into a chunk: the session's last known tool from earlier chunks.
-    part_last = ev.groupBy("user", "session_no", "chunk").agg(
-        F.max(F.when(F.col("tool").isNotNull(), F.struct(*EVENT_ORDER, "tool"))).alias("_lt")
-    )
-    per_session = Window.partitionBy("user", "session_no").orderBy("chunk")
-    carry = part_last.withColumn(
-        "_carry",
-        F.last(F.col("_lt.tool"), ignorenulls=True).over(per_session.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("user", "session_no", "chunk", "_carry")
-    ev = ev.join(carry, ["user", "session_no", "chunk"]).withColumn(
-        "filled", F.coalesce(F.col("_fill_here"), F.col("_carry"))
-    )
-
-    # Run breaks: first event of a session, or a change of the inherited tool.
-    in_chunk = Window.partitionBy("user", "chunk").orderBy(*EVENT_ORDER)
-    ev = ev.withColumns(
+    session = Window.partitionBy("user", "session_no")
+    earlier = session.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    later = session.orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumns(
         {
-            "_rn": F.row_number().over(in_chunk),
-            "_prev_tool": F.lag("filled").over(in_chunk),
-            "_prev_sess": F.lag("session_no").over(in_chunk),
+            "begins": F.row_number().over(session.orderBy("chunk")) == 1,
+            "carried": F.last(F.element_at("turns", -1)["known"], ignorenulls=True).over(earlier),
         }
     )
-    chunk_last = ev.groupBy("user", "chunk").agg(
-        F.max(F.struct(*EVENT_ORDER, "session_no", "filled")).alias("_cl")
-    )
-    per_user = Window.partitionBy("user").orderBy("chunk")
-    chunk_prev = chunk_last.withColumn("_pl", F.lag("_cl").over(per_user)).select("user", "chunk", "_pl")
-    ev = ev.join(chunk_prev, ["user", "chunk"])
-    prev_tool = F.when(F.col("_rn") == 1, F.col("_pl.filled")).otherwise(F.col("_prev_tool"))
-    prev_sess = F.when(F.col("_rn") == 1, F.col("_pl.session_no")).otherwise(F.col("_prev_sess"))
-    run_break = prev_sess.isNull() | (prev_sess != F.col("session_no")) | ~prev_tool.eqNullSafe(F.col("filled"))
-    ev = ev.withColumn("_run_break", run_break.cast("long"))
-
-    # visit_no within a session: breaks in earlier chunks of the session plus
-    # breaks so far in this chunk.
-    part_breaks = ev.groupBy("user", "session_no", "chunk").agg(F.sum("_run_break").alias("_pb"))
-    prefix = part_breaks.withColumn(
-        "_vprefix",
-        F.coalesce(F.sum("_pb").over(per_session.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("user", "session_no", "chunk", "_vprefix")
-    ev = ev.join(prefix, ["user", "session_no", "chunk"])
-    running = F.sum("_run_break").over(in_part.rowsBetween(Window.unboundedPreceding, 0))
-    ev = ev.withColumn("visit_no", (F.col("_vprefix") + running).cast("long"))
-
-    visits = ev.groupBy("user", "session_no", "visit_no").agg(
-        F.min("ts").alias("started_at"), F.first("filled", ignorenulls=True).alias("tool")
-    )
-    nxt = visits.select(
-        "user", "session_no", (F.col("visit_no") - 1).alias("visit_no"), F.col("started_at").alias("_next_start")
+    # At the start of a later chunk, no tool or the one carried in goes on with the visit before.
+    goes_on = "(i = 0 AND (t.known IS NULL OR t.known <=> carried)) OR (i = 1 AND turns[0].known IS NULL AND t.known <=> carried)"
+    parts = parts.withColumn("starts", F.expr(f"filter(turns, (t, i) -> begins OR NOT ({goes_on}))"))
+    parts = parts.withColumns(
+        {
+            "before": F.coalesce(F.sum(F.size("starts")).over(earlier), F.lit(0)),
+            "next": F.last(F.get("starts", F.lit(0))["ts"], ignorenulls=True).over(later),
+            "last": F.max("last").over(session),
+        }
     )
-    return (
-        visits.join(nxt, ["user", "session_no", "visit_no"], "left")
-        .join(sess, ["user", "session_no"])
-        .select(
-            "user", "session_no", "visit_no", "tool", "started_at",
-            F.coalesce("_next_start", "session_ended_at").alias("ended_at"),
-            F.when(F.col("_next_start").isNotNull(), F.lit("switch")).otherwise(F.col("session_end")).alias(
-                "end_reason"
-            ),
-        )
-        .withColumn(
-            "seconds",
-            F.floor((_epoch(F.col("ended_at")) - _epoch(F.col("started_at"))) / F.lit(1_000_000)).cast("long"),
-        )
-        .select("user", "session_no", "visit_no", "tool", "started_at", "ended_at", "seconds", "end_reason")
+    visits = parts.select("user", "session_no", "before", "next", "last", "starts", F.posexplode("starts").alias("i", "start"))
+    next_start = F.coalesce(F.get("starts", F.col("i") + 1)["ts"], "next")
+    manual = F.col("last.is_end")
+    session_end = F.when(manual, F.col("last.ts")).otherwise(F.col("last.ts") + F.make_interval(secs=F.lit(gap_seconds)))
+    session_reason = F.when(manual, F.lit("manual")).otherwise(F.lit("timeout"))
+    visits = visits.select(
+        "user", "session_no", (F.col("before") + F.col("i") + 1).cast("long").alias("visit_no"), F.col("start.known").alias("tool"),
+        F.col("start.ts").alias("started_at"), F.coalesce(next_start, session_end).alias("ended_at"),
+        F.when(next_start.isNotNull(), F.lit("switch")).otherwise(session_reason).alias("end_reason"),
     )
+    seconds = F.floor((_epoch(F.col("ended_at")) - _epoch(F.col("started_at"))) / F.lit(1_000_000)).cast("long")
+    return visits.select("user", "session_no", "visit_no", "tool", "started_at", "ended_at", seconds.alias("seconds"), "end_reason")
 
 
 def idle_status(events: DataFrame, as_of: Column | None = None) -> DataFrame:
