@@ -243,22 +243,24 @@ def demand_requirement_model(dm: DataFrame) -> DataFrame:
     )
 
 
+def period_starts(date: str) -> dict[str, Column]:
+    """The first day of the Monday-Sunday week, calendar month and calendar year that hold a date."""
+    d = F.col(date)
+    return {"weekly": F.date_sub(d, F.weekday(d)), "monthly": F.trunc(d, "month").cast("date"), "yearly": F.trunc(d, "year").cast("date")}
+
+
+def request_periods(requests: DataFrame) -> DataFrame:
+    """Each valid request with the first and last day of its period."""
+    starts = period_starts("on_date")
+    start = F.coalesce(*(F.when(F.col("period") == kind, day) for kind, day in starts.items()))
+    end = F.when(F.col("period") == "weekly", F.date_add("start", 6)).when(F.col("period") == "monthly", F.last_day("start"))
+    valid = requests.where(F.col("period").isin(*starts)).select("request_id", "period", "demand_pct", start.alias("start"))
+    return valid.withColumn("end", end.when(F.col("period") == "yearly", F.make_date(F.year("start"), F.lit(12), F.lit(31))))
+
+
 def period_days(requests: DataFrame) -> DataFrame:
-    """Each valid request's days: its Monday-Sunday week, calendar month or year."""
-    d = F.col("on_date")
-    start = (
-        F.when(F.col("period") == "weekly", F.date_sub(d, F.weekday(d)))
-        .when(F.col("period") == "monthly", F.trunc(d, "month"))
-        .when(F.col("period") == "yearly", F.trunc(d, "year"))
-    )
-    end = (
-        F.when(F.col("period") == "weekly", F.date_add(F.date_sub(d, F.weekday(d)), 6))
-        .when(F.col("period") == "monthly", F.last_day(d))
-        .when(F.col("period") == "yearly", F.make_date(F.year(d), F.lit(12), F.lit(31)))
-    )
-    return requests.where(F.col("period").isin("weekly", "monthly", "yearly")).select(
-        "request_id", "demand_pct", F.explode(F.sequence(start, end)).alias("date")
-    )
+    """Every day of each valid request's period."""
+    return request_periods(requests).select("request_id", "demand_pct", F.explode(F.sequence("start", "end")).alias("date"))
 
 
 def daily_forecast(dm: DataFrame, models: DataFrame, requests: DataFrame) -> DataFrame:
@@ -272,36 +274,37 @@ def daily_forecast(dm: DataFrame, models: DataFrame, requests: DataFrame) -> Dat
     )
 
 
+def period_totals(dm: DataFrame) -> DataFrame:
+    """Each segment's days, demand and requirement summed up by week, month and year."""
+    kinds = F.explode(F.array(*(F.struct(F.lit(kind).alias("period"), day.alias("start")) for kind, day in period_starts("date").items())))
+    return dm.select(*SEGMENT_KEYS, "demand", "requirement", kinds.alias("p")).groupBy(*SEGMENT_KEYS, "p.period", "p.start").agg(
+        F.count(F.lit(1)).alias("with_data"), F.count("demand").alias("with_demand"), F.sum("demand").alias("demand"), F.avg("requirement").alias("requirement")
+    )
+
+
 def period_forecast(dm: DataFrame, models: DataFrame, requests: DataFrame) -> DataFrame:
-    """Forecast FTEs for every day of a requested period per segment, against actuals.
+    """Forecast FTEs over a requested period per segment, against actuals.
 
-    The day spine (segments x request days) is left-joined to the datamart, so
-    days without data are forecast at demand 0 and counted.
+    Days without data count with demand 0. The model is linear, so the mean
+    forecast is the forecast of the mean demand, and the totals of the period are
+    all that is needed: the datamart is summed up once for all requests, and no
+    request is spread over its days.
     """
-    spine = with_scenarios(models.select(*SEGMENT_KEYS, "mean", "scale", "a", "b"), period_days(requests))
-    days = spine.join(dm.select(*KEYS, "demand", "requirement").withColumn("_has", F.lit(True)), KEYS, "left")
-    demand = F.when(F.col("_has"), F.col("demand")).otherwise(F.lit(0.0))
-    new_demand = demand * (1 + F.col("demand_pct") / 100.0)
-    pred = F.col("a") + F.col("b") * (new_demand - F.col("mean")) / F.col("scale")
-    staged = days.select(
-        *SEGMENT_KEYS, "request_id", F.col("_has").isNotNull().alias("has"), F.col("demand"),
-        new_demand.alias("new_demand"), pred.alias("predicted"), "requirement",
-    )
-    agg = staged.groupBy(*SEGMENT_KEYS, "request_id").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.count_if("has").alias("days_with_data"),
-        F.avg(F.when(F.col("has"), F.col("demand"))).alias("avg_demand"),
-        F.avg("new_demand").alias("new_demand_mean"),
-        F.avg("predicted").alias("predicted_mean"),
-        F.avg("requirement").alias("_actual"),
-    )
-    actual = F.when(F.col("days_with_data") == F.col("days"), F.col("_actual"))
-    return agg.withColumn("actual_mean", actual).select(
-        *SEGMENT_KEYS, "request_id", "days", "days_with_data", "avg_demand", "new_demand_mean", "predicted_mean",
-        "actual_mean",
-        (F.lit(100.0) * safe_div(F.col("predicted_mean") - F.col("actual_mean"), F.col("actual_mean"))).alias(
-            "pct_change"
-        ),
+    asked = with_scenarios(models.select(*SEGMENT_KEYS, "mean", "scale", "a", "b"), request_periods(requests))
+    found = asked.join(period_totals(dm), [*SEGMENT_KEYS, "period", "start"], "left")
+    found = found.withColumn("days", (F.date_diff("end", "start") + 1).cast("long")).withColumn("days_with_data", F.coalesce("with_data", F.lit(0)).cast("long"))
+    known_days = F.col("days") - F.col("days_with_data") + F.coalesce("with_demand", F.lit(0))  # a day with data may lack its demand
+    new_demand = safe_div(F.coalesce("demand", F.lit(0.0)) * (1 + F.col("demand_pct") / 100.0), known_days)
+    found = found.withColumns({"avg_demand": safe_div(F.col("demand"), F.col("with_demand")), "new_demand_mean": new_demand})
+    found = found.withColumns(
+        {
+            "predicted_mean": F.expr("a + b * (new_demand_mean - mean) / scale"),
+            "actual_mean": F.when(F.col("days_with_data") == F.col("days"), F.col("requirement")),
+        }
+    )
+    change = F.lit(100.0) * safe_div(F.col("predicted_mean") - F.col("actual_mean"), F.col("actual_mean"))
+    return found.select(
+        *SEGMENT_KEYS, "request_id", "days", "days_with_data", "avg_demand", "new_demand_mean", "predicted_mean", "actual_mean", change.alias("pct_change")
     )
 
 
