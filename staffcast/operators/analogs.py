@@ -170,19 +170,17 @@ def call_weighted(x: str) -> Column:
     return F.when(total.isNotNull() & (total > 0), F.coalesce(weighted, F.lit(0.0))).otherwise(F.avg(x))
 
 
+def service_of(found: DataFrame) -> DataFrame:
+    """How many days each request matched, and their call-weighted service."""
+    return found.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_matches"), *(call_weighted(measure).alias(measure) for measure in ("q2", "occupancy", "abn_pct"))
+    )
+
+
 def analog_what_if(dm: DataFrame, requests: DataFrame) -> DataFrame:
     """One answer per request: adjusted baseline, analog count, reliability and KPIs."""
     adjusted = adjusted_baselines(dm, requests)
-    found = (
-        matches(dm, adjusted)
-        .groupBy("request_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_matches"),
-            call_weighted("q2").alias("q2"),
-            call_weighted("occupancy").alias("occupancy"),
-            call_weighted("abn_pct").alias("abn_pct"),
-        )
-    )
+    found = service_of(matches(dm, adjusted))
     n = F.coalesce(F.col("n_matches"), F.lit(0)).cast("long")
     return adjusted.join(found, "request_id", "left").select(
         "request_id",

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staffcast.operators import analogs as ops
-from staffcast.operators import backtest
+from staffcast.operators import backtest, outlook
 from staffcast.plans.datamart import daily_datamart
 from staffcast.plans.jobs import job_dir
+from staffcast.plans.planner import read_workbook_cells
 from staffcast.sources.store import save_table
 from staffcast.sources.tables import Inputs
 
@@ -42,3 +43,8 @@ def analog_report_format(spark: SparkSession, root: str) -> DataFrame:
 def analog_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How well similar earlier days predict a day's service, by reliability."""
     return backtest.analog_backtest(daily_datamart(spark, root))
+
+
+def plan_service_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """For each week of the plans received as workbooks: required staff, the gap, and the service of similar past days."""
+    return outlook.service_outlook(outlook.latest_plans(read_workbook_cells(spark, root)), daily_datamart(spark, root))
