@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffcast.operators import backtest
+from staffcast.operators import backtest, forecast
 from staffcast.operators import models as M
 from staffcast.operators import whatif as W
 from staffcast.operators.features import KEYS
@@ -209,3 +209,8 @@ def stored_model_daily_forecast(spark: SparkSession, root: str) -> DataFrame:
 def demand_model_backtest(spark: SparkSession, root: str) -> DataFrame:
     """For each month how the demand model, fitted on earlier days, would have done."""
     return backtest.demand_model_backtest(daily_datamart(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily demand and required staff of the coming weeks per segment, with a test on the latest weeks."""
+    return forecast.demand_forecast(daily_datamart(spark, root))
