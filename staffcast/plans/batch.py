@@ -20,6 +20,7 @@ from staffcast.operators.windows import SEGMENT_KEYS
 from staffcast.plans.datamart import daily_datamart
 from staffcast.plans.jobs import job_dir
 from staffcast.plans.models import feature_rows
+from staffcast.session import stored
 from staffcast.sources.store import append_accuracy_log, load_models, read_table_if_exists, save_models, save_table
 from staffcast.sources.tables import Inputs
 
@@ -89,13 +90,14 @@ def track_usage(events: DataFrame, out: str) -> DataFrame:
     spark = events.sparkSession
     sessions_path = os.path.join(out, "sessions")
     visits_path = os.path.join(out, "visits")
-    sess = usage_ops.sessions(events)
-    visits = usage_ops.tool_visits(events)
+    sessioned = stored(usage_ops.assign_sessions(usage_ops.dedup_events(events)), "sessioned_events")
+    sess = usage_ops.sessions_from_events(sessioned)
+    visits = usage_ops.visits_from_sessioned(sessioned)
     existing = read_table_if_exists(spark, sessions_path)
     fresh = sess if existing is None else sess.join(
         existing.select("user", "started_at"), ["user", "started_at"], "left_anti"
     )
-    fresh = fresh.checkpoint(eager=True)
+    fresh = stored(fresh, "fresh_sessions")
     fresh_keys = fresh.select("user", "session_no", F.col("started_at").alias("session_started_at"))
     new_visits = visits.join(fresh_keys, ["user", "session_no"]).select(
         "user", "session_started_at", "tool", "seconds", "ended_at", "end_reason"
@@ -103,7 +105,7 @@ def track_usage(events: DataFrame, out: str) -> DataFrame:
     written = read_table_if_exists(spark, visits_path)
     if written is not None:
         new_visits = new_visits.join(written.select("user", "session_started_at"), ["user", "session_started_at"], "left_anti")
-    new_visits = new_visits.checkpoint(eager=True)
+    new_visits = stored(new_visits, "fresh_visits")
     new_visits.write.mode("append").parquet(visits_path)
     fresh.select("user", "started_at", "seconds", "ended_at", "tools_used", "end_reason").write.mode(
         "append"

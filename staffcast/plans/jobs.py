@@ -19,7 +19,7 @@ from staffcast.operators import datamart as dm_ops
 from staffcast.operators import feeds as feed_ops
 from staffcast.operators import planner as planner_ops
 from staffcast.plans.datamart import daily_datamart, datamart_from
-from staffcast.session import work_dir
+from staffcast.session import stored, work_dir
 from staffcast.sources.store import read_table_if_exists, save_table
 from staffcast.sources.tables import Inputs
 
@@ -51,10 +51,10 @@ def check_unique_keys(dm: DataFrame) -> None:
 def write_datamart(dm: DataFrame, table_path: str, extracts_path: str | None = None) -> DataFrame:
     """Write the datamart partitioned by language, plus one CSV extract per language and media."""
     check_unique_keys(dm)
-    stored = save_table(dm, table_path, partition_by=["language"])
+    written = save_table(dm, table_path, partition_by=["language"])
     if extracts_path:
         save_table(dm, extracts_path, partition_by=["language", "media"], fmt="csv")
-    return stored.select(*dm_ops.DATAMART_COLUMNS)
+    return written.select(*dm_ops.DATAMART_COLUMNS)
 
 
 def daily_datamart_build(spark: SparkSession, root: str) -> DataFrame:
@@ -169,12 +169,12 @@ def upsert_datamart(spark: SparkSession, t: Inputs, table_path: str) -> DataFram
     applied = read_table_if_exists(spark, log_path)
     received = _received_files(t)
     new = received if applied is None else received.join(applied, ["feed", "source_file", "content"], "left_anti")
-    new = new.checkpoint(eager=True)
+    new = stored(new, "new_files")
     if new.isEmpty():
-        stored = read_table_if_exists(spark, table_path)
-        if stored is not None:
-            return stored.select(*dm_ops.DATAMART_COLUMNS)
-    langs = _languages_of(t, new).checkpoint(eager=True)
+        current = read_table_if_exists(spark, table_path)
+        if current is not None:
+            return current.select(*dm_ops.DATAMART_COLUMNS)
+    langs = stored(_languages_of(t, new), "touched_languages")
     dm = datamart_from(_Filtered(t, langs))
     check_unique_keys(dm)
     save_table(dm, table_path, partition_by=["language"], dynamic=True)
