@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from staffcast.llm.labels import calibrated, calibration, labelled_sample
 from staffcast.llm.text import held_out, read_documents, utf8
 
-TRAINING_DOCS = 4000
+#: Documents to learn from, and good and bad ones each at least.
+TRAINING_DOCS, LEAST_DOCS = 4000, 200
 FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.3
 #: Bytes of a dictionary, and of the pieces in which texts are compressed: a long text would soon be its own dictionary.
@@ -28,12 +29,13 @@ def pieces(text: bytes) -> list[bytes]:
 
 
 def dictionary(texts: list[bytes]) -> bytes:
-    """A trained dictionary, or the texts themselves where they are too few to train on."""
+    """A trained dictionary, or evenly chosen pieces of the texts where they are too few to train on."""
     samples = [piece for text in texts for piece in pieces(text)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
-        return b"\n".join(samples)[:DICTIONARY_BYTES]
+        step = sum(map(len, samples)) // DICTIONARY_BYTES + 1
+        return b"\n".join(samples[::step])[:DICTIONARY_BYTES]
 
 
 class QualityModel:
@@ -72,8 +74,12 @@ class QualityModel:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS) -> QualityModel:
-    """A model of about ``size`` labelled documents outside the held-out fold."""
-    return QualityModel(labelled_sample(docs, labels, "quality", ~held_out(FOLDS, HELD_OUT), size))
+    """A model of about ``size`` labelled documents outside the held-out fold, and more where one label is rare.
+
+    Its scores are probabilities at the sample's shares of good and bad. At the true ones a label of one in thousands
+    would hardly ever be found, as a bounded sample can't give that much evidence against what is usual.
+    """
+    return QualityModel(labelled_sample(docs, labels, "quality", ~held_out(FOLDS, HELD_OUT), size, LEAST_DOCS))
 
 
 def quality(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
