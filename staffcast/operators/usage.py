@@ -26,10 +26,12 @@ EVENT_ORDER = ["ts", "event_id"]
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per event_id: its first arrival (smallest ``received_at``).
 
-    A partial aggregation, so re-deliveries are combined map-side.
+    Few events arrive twice, so combining them before the shuffle would sort the
+    whole log for little. Events are dealt by id first and sorted once, in parts
+    that fit in memory.
     """
     first = F.min(F.struct("received_at", "user", "ts", "tool", "is_end")).alias("e")
-    return events.groupBy("event_id").agg(first).select(
+    return events.repartition("event_id").groupBy("event_id").agg(first).select(
         "event_id", "e.user", "e.ts", "e.tool", "e.is_end", "e.received_at"
     )
 
@@ -53,76 +55,52 @@ def assign_sessions(events: DataFrame, gap_seconds: int = GAP_SECONDS,
     A session starts at a user's first event, after more than ``gap_seconds``
     of idleness (exactly ``gap_seconds`` continues it) and after a logout.
     """
-    ev = _chunked(events, chunk_seconds)
+    # The summary of the chunks and the join with it must ask the same of the events, or these are shuffled twice.
+    ev = _chunked(events, chunk_seconds).where("user IS NOT NULL AND chunk IS NOT NULL")
     in_chunk = Window.partitionBy("user", "chunk").orderBy(*EVENT_ORDER)
-    ev = ev.withColumns(
-        {
-            "_rn": F.row_number().over(in_chunk),
-            "_prev_ts": F.lag("ts").over(in_chunk),
-            "_prev_end": F.lag("is_end").over(in_chunk),
-        }
-    )
-    inner_break = F.col("_prev_end") | _gap_exceeded(F.col("ts"), F.col("_prev_ts"), gap_seconds)
-    ev = ev.withColumn("_inner_break", F.when(F.col("_rn") > 1, inner_break).otherwise(F.lit(False)))
+    ev = ev.withColumns({"_prev_ts": F.lag("ts").over(in_chunk), "_prev_end": F.lag("is_end").over(in_chunk)})
+    breaks = F.coalesce(F.col("_prev_end") | _gap_exceeded(F.col("ts"), F.col("_prev_ts"), gap_seconds), F.lit(False))
+    running = F.sum(breaks.cast("long")).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    ev = ev.withColumn("_inner", running).drop("_prev_ts", "_prev_end")
 
+    others = [c for c in events.columns if c not in ("user", *EVENT_ORDER, "is_end")]
     chunks = ev.groupBy("user", "chunk").agg(
         F.min(F.struct(*EVENT_ORDER)).alias("_first"),
-        F.max(F.struct(*EVENT_ORDER, "is_end")).alias("_last"),
-        F.count_if("_inner_break").alias("_inner_breaks"),
+        F.max(F.struct(*EVENT_ORDER, "is_end", *others)).alias("_last"),
+        F.max("_inner").alias("_inner_breaks"),
     )
     per_user = Window.partitionBy("user").orderBy("chunk")
-    prev_last = F.lag("_last").over(per_user)
-    chunks = chunks.withColumn("_prev_last", prev_last)
+    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(per_user))
     first_break = (
         F.col("_prev_last").isNull()
         | F.col("_prev_last.is_end")
         | _gap_exceeded(F.col("_first.ts"), F.col("_prev_last.ts"), gap_seconds)
     )
-    chunks = chunks.withColumn("_first_break", first_break).withColumn(
-        "_breaks", F.col("_inner_breaks") + F.col("_first_break").cast("long")
-    )
-    chunks = chunks.withColumn(
-        "_prefix", F.coalesce(F.sum("_breaks").over(per_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("user", "chunk", "_first_break", "_prefix")
-
-    joined = ev.join(chunks, ["user", "chunk"])
-    is_break = F.when(F.col("_rn") == 1, F.col("_first_break")).otherwise(F.col("_inner_break"))
-    running = F.sum(is_break.cast("long")).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
-    return joined.withColumn("session_no", (F.col("_prefix") + running).cast("long")).drop(
-        "_rn", "_prev_ts", "_prev_end", "_inner_break", "_first_break", "_prefix"
-    )
+    chunks = chunks.withColumn("_first_break", F.coalesce(first_break, F.lit(False)).cast("long"))
+    earlier = F.sum(F.col("_inner_breaks") + F.col("_first_break")).over(per_user.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = chunks.select("user", "chunk", (F.coalesce(earlier, F.lit(0)) + F.col("_first_break")).alias("_begins_in"))
+    return ev.join(chunks, ["user", "chunk"]).withColumn("session_no", F.col("_begins_in") + F.col("_inner")).drop("_begins_in", "_inner")
 
 
 def sessions_from_events(sessioned: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """One row per (user, session_no) with times, event count, tools and end reason.
 
-    ``collect_set`` of tools is bounded by the tool vocabulary, and every
-    aggregate combines map-side, so a long session is never gathered whole.
+    Events are first summed up by tool, with sums of a fixed size that combine
+    before the shuffle, so a long session is never gathered whole and no task
+    sorts events. A logout can only be a session's last event.
     """
-    agg = sessioned.groupBy("user", "session_no").agg(
-        F.min("ts").alias("started_at"),
-        F.max(F.struct(*EVENT_ORDER, "is_end")).alias("_last"),
-        F.count(F.lit(1)).alias("events"),
-        F.array_sort(F.collect_set("tool")).alias("tools_used"),
+    by_tool = sessioned.groupBy("user", "session_no", "tool").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("last"), F.bool_or("is_end").alias("manual"), F.count(F.lit(1)).alias("events")
     )
-    manual = F.col("_last.is_end")
-    ended = F.when(manual, F.col("_last.ts")).otherwise(
-        F.col("_last.ts") + F.make_interval(secs=F.lit(gap_seconds))
+    agg = by_tool.groupBy("user", "session_no").agg(
+        F.min("started_at").alias("started_at"), F.max("last").alias("last"), F.bool_or("manual").alias("manual"),
+        F.sum("events").alias("events"), F.array_sort(F.collect_set("tool")).alias("tools_used"),
     )
-    return agg.select(
-        "user",
-        "session_no",
-        "started_at",
-        ended.alias("ended_at"),
-        "events",
-        "tools_used",
-        F.when(manual, F.lit("manual")).otherwise(F.lit("timeout")).alias("end_reason"),
-    ).select(
-        "user", "session_no", "started_at", "ended_at",
-        F.floor((_epoch(F.col("ended_at")) - _epoch(F.col("started_at"))) / F.lit(1_000_000)).cast("long").alias(
-            "seconds"
-        ),
-        "events", "tools_used", "end_reason",
+    ended = F.when(F.col("manual"), F.col("last")).otherwise(F.col("last") + F.make_interval(secs=F.lit(gap_seconds)))
+    seconds = F.floor((_epoch(F.col("ended_at")) - _epoch(F.col("started_at"))) / F.lit(1_000_000)).cast("long")
+    reason = F.when(F.col("manual"), F.lit("manual")).otherwise(F.lit("timeout"))
+    return agg.withColumn("ended_at", ended).select(
+        "user", "session_no", "started_at", "ended_at", seconds.alias("seconds"), "events", "tools_used", reason.alias("end_reason")
     )
 
 

@@ -15,7 +15,7 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 def sessioned_events(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated events with their session number, stored once per application."""
-    return shared_table(spark, root, "sessioned_events", lambda: ops.assign_sessions(ops.dedup_events(_events(spark, root))))
+    return shared_table(spark, root, "sessioned_events", lambda: ops.assign_sessions(ops.dedup_events(_events(spark, root)).drop("received_at")))
 
 
 def usage_events_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -104,6 +104,20 @@ def test_sessions_and_visits(made_up, chunk):
     assert sorted(_rows(visits), key=str) == sorted(ref_visits, key=str)
 
 
+def test_events_are_shuffled_once_by_time_and_never_sorted_whole(spark, made_up):
+    _, df = made_up
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sessioned = usage.assign_sessions(usage.dedup_events(df))
+        plans = [d._jdf.queryExecution().executedPlan().toString() for d in (sessioned, usage.sessions_from_events(sessioned))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    by_time = [line for line in plans[0].splitlines() if "Exchange hashpartitioning(user" in line and "chunk" in line and "Reused" not in line]
+    assert len(by_time) <= 2 and "ReusedExchange [event_id" in plans[0]  # the events, and the summary of the chunks
+    assert "partial_bool_or" in plans[1] or "partial_max(is_end" in plans[1]  # sums of a fixed size need no sort
+
+
 def test_exact_gap_continues(spark):
     rows = [(1, "u", T0, "Analog Days", False, T0),
             (2, "u", T0 + dt.timedelta(seconds=195), "Analog Days", False, T0),
