@@ -30,10 +30,9 @@ def dedup_events(events: DataFrame) -> DataFrame:
     whole log for little. Events are dealt by id first and sorted once, in parts
     that fit in memory.
     """
-    first = F.min(F.struct("received_at", "user", "ts", "tool", "is_end")).alias("e")
-    return events.repartition("event_id").groupBy("event_id").agg(first).select(
-        "event_id", "e.user", "e.ts", "e.tool", "e.is_end", "e.received_at"
-    )
+    content = [c for c in events.columns if c not in ("event_id", "received_at")]
+    first = F.min(F.struct("received_at", *content)).alias("e")
+    return events.repartition("event_id").groupBy("event_id").agg(first).select("event_id", *(f"e.{c}" for c in content), "e.received_at")
 
 
 def _epoch(ts: Column) -> Column:
@@ -49,9 +48,11 @@ def _gap_exceeded(later: Column, earlier: Column, gap_seconds: int) -> Column:
 
 
 def assign_sessions(events: DataFrame, gap_seconds: int = GAP_SECONDS,
-                    chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+                    chunk_seconds: int = CHUNK_SECONDS, closed: DataFrame | None = None) -> DataFrame:
     """Attach ``session_no`` (1, 2, ... per user in time order) to de-duplicated events.
 
+    Numbers go on from those in ``closed`` (``user``, ``closed``: sessions that the user had before), if it is given.
+
     A session starts at a user's first event, after more than ``gap_seconds``
     of idleness (exactly ``gap_seconds`` continues it) and after a logout.
     """
@@ -79,18 +80,21 @@ def assign_sessions(events: DataFrame, gap_seconds: int = GAP_SECONDS,
     chunks = chunks.withColumn("_first_break", F.coalesce(first_break, F.lit(False)).cast("long"))
     earlier = F.sum(F.col("_inner_breaks") + F.col("_first_break")).over(per_user.rowsBetween(Window.unboundedPreceding, -1))
     chunks = chunks.select("user", "chunk", (F.coalesce(earlier, F.lit(0)) + F.col("_first_break")).alias("_begins_in"))
+    if closed is not None:
+        chunks = chunks.join(closed, "user", "left").select("user", "chunk", (F.col("_begins_in") + F.coalesce("closed", F.lit(0))).alias("_begins_in"))
     return ev.join(chunks, ["user", "chunk"]).withColumn("session_no", F.col("_begins_in") + F.col("_inner")).drop("_begins_in", "_inner")
 
 
-def sessions_from_events(sessioned: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def sessions_from_events(sessioned: DataFrame, gap_seconds: int = GAP_SECONDS, events: Column | None = None) -> DataFrame:
     """One row per (user, session_no) with times, event count, tools and end reason.
 
     Events are first summed up by tool, with sums of a fixed size that combine
     before the shuffle, so a long session is never gathered whole and no task
-    sorts events. A logout can only be a session's last event.
+    sorts events. A logout can only be a session's last event. ``events`` is the
+    aggregate that counts them, for rows that stand for several.
     """
     by_tool = sessioned.groupBy("user", "session_no", "tool").agg(
-        F.min("ts").alias("started_at"), F.max("ts").alias("last"), F.bool_or("is_end").alias("manual"), F.count(F.lit(1)).alias("events")
+        F.min("ts").alias("started_at"), F.max("ts").alias("last"), F.bool_or("is_end").alias("manual"), (F.count(F.lit(1)) if events is None else events).alias("events")
     )
     agg = by_tool.groupBy("user", "session_no").agg(
         F.min("started_at").alias("started_at"), F.max("last").alias("last"), F.bool_or("manual").alias("manual"),
@@ -115,9 +119,18 @@ def tool_visits(events: DataFrame, gap_seconds: int = GAP_SECONDS, chunk_seconds
     return visits_from_sessioned(sessioned, gap_seconds, chunk_seconds)
 
 
+VISIT_COLUMNS = ["user", "session_no", "visit_no", "tool", "started_at", "ended_at", "seconds", "end_reason"]
+
+
 def visits_from_sessioned(sessioned: DataFrame, gap_seconds: int = GAP_SECONDS,
                           chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Tool visits from events that already carry ``session_no``.
+    """Tool visits from events that already carry ``session_no``."""
+    return visits_with_sessions(sessioned, gap_seconds, chunk_seconds).select(*VISIT_COLUMNS)
+
+
+def visits_with_sessions(sessioned: DataFrame, gap_seconds: int = GAP_SECONDS,
+                         chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Tool visits, each with the start and the end of its session.
 
     An event without a tool inherits the last tool seen in its session. Visits
     are runs of equal (inherited) tools. As in sessionizing, events are ordered
@@ -153,9 +166,10 @@ def visits_from_sessioned(sessioned: DataFrame, gap_seconds: int = GAP_SECONDS,
             "before": F.coalesce(F.sum(F.size("starts")).over(earlier), F.lit(0)),
             "next": F.last(F.get("starts", F.lit(0))["ts"], ignorenulls=True).over(later),
             "last": F.max("last").over(session),
+            "opened": F.min(F.get("turns", F.lit(0))["ts"]).over(session),
         }
     )
-    visits = parts.select("user", "session_no", "before", "next", "last", "starts", F.posexplode("starts").alias("i", "start"))
+    visits = parts.select("user", "session_no", "before", "next", "last", "opened", "starts", F.posexplode("starts").alias("i", "start"))
     next_start = F.coalesce(F.get("starts", F.col("i") + 1)["ts"], "next")
     manual = F.col("last.is_end")
     session_end = F.when(manual, F.col("last.ts")).otherwise(F.col("last.ts") + F.make_interval(secs=F.lit(gap_seconds)))
@@ -164,9 +178,10 @@ def visits_from_sessioned(sessioned: DataFrame, gap_seconds: int = GAP_SECONDS,
         "user", "session_no", (F.col("before") + F.col("i") + 1).cast("long").alias("visit_no"), F.col("start.known").alias("tool"),
         F.col("start.ts").alias("started_at"), F.coalesce(next_start, session_end).alias("ended_at"),
         F.when(next_start.isNotNull(), F.lit("switch")).otherwise(session_reason).alias("end_reason"),
+        F.col("opened").alias("session_started_at"), session_end.alias("session_ended_at"),
     )
     seconds = F.floor((_epoch(F.col("ended_at")) - _epoch(F.col("started_at"))) / F.lit(1_000_000)).cast("long")
-    return visits.select("user", "session_no", "visit_no", "tool", "started_at", "ended_at", seconds.alias("seconds"), "end_reason")
+    return visits.withColumn("seconds", seconds)
 
 
 def idle_status(events: DataFrame, as_of: Column | None = None) -> DataFrame:

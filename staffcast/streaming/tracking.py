@@ -1,229 +1,115 @@
 """Following the usage log as a stream: each finished session is recorded once, together with its tool visits.
 
-A user's events wait in the state, filed by hour, until the watermark has passed them and none can arrive before them any
-more. From then on they are final: they are read once in order, added to the summary of the session they belong to, and
-dropped. So a batch touches only the hours in which it has events, and a session that lasts for days costs no more than its
-summary and the list of its visits. A session is given out when the watermark proves that it is over.
-
-Sessions and visits go to two tables, partitioned by the number of the batch. A batch that is repeated after a stop replaces
-what it wrote before, so neither table loses or repeats a row, wherever the stop came.
+Every batch of the stream is sessionized by the same operators as a whole log, together with the events that earlier batches
+held back: those that an event still to come might join. A session is given out when the watermark proves that it is over.
+Events of an open session that the watermark has passed are final. Only those that begin a visit are held on, and the last one,
+so a session that lasts for days costs no more than the list of its visits.
+
+Sessions and visits go to two tables, partitioned by the number of the batch. What is held back goes to one of two folders in
+turn, so the one that a batch starts from stays as it was. A batch that is repeated after a stop therefore starts from the same
+events and replaces what it wrote before: neither table loses or repeats a row, wherever the stop came.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass, field
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from staffcast.operators.usage import GAP_SECONDS
+from staffcast.operators import usage
+from staffcast.operators.usage import EVENT_ORDER, GAP_SECONDS
 from staffcast.session import stored
 from staffcast.sources.store import read_table_if_exists, save_table
 
 WATERMARK = "4 days"
-SLOT_US = 3600 * 1_000_000
-ROCKSDB = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
-
-_SLOT = "ts array<long>, event_id array<long>, tool array<string>, is_end array<boolean>"
-_VISIT = "tool string, since long, until long"
-_OPEN = "started long, last long, is_end boolean, events long, tools array<string>, tool string, since long"
-#: A user's progress: sessions closed so far, the first waiting event, the timer that is set, and the open session.
-_PROGRESS = f"closed long, waiting long, timer long, {_OPEN}"
-_CLOSED = "user string, session_no long, started long, ended long, events long, tools array<string>, end_reason string, visits array<struct<tool: string, since: long, until: long>>"
-_CLOSED_NAMES = ["user", "session_no", "started", "ended", "events", "tools", "end_reason", "visits"]
+
+EVENT_COLUMNS = ["event_id", "user", "ts", "tool", "is_end", "received_at"]
+#: ``stands_for``: how many events a row counts for. ``session_no``: set for final events of an open session.
+HELD_SCHEMA = "event_id long, user string, ts timestamp, tool string, is_end boolean, stands_for long, session_no long"
+CLOSED_SCHEMA = "user string, closed long"
+PROGRESS_SCHEMA = "batch long, watermark long"
 SESSION_SCHEMA = "user string, session_no long, started_at timestamp, ended_at timestamp, seconds long, events long, tools_used array<string>, end_reason string"
 VISIT_SCHEMA = "user string, session_no long, visit_no long, tool string, started_at timestamp, ended_at timestamp, seconds long, end_reason string"
 
 
-@dataclass
-class OpenSession:
-    """The summary of a session's final events; ``tool`` and ``since`` are those of the visit that goes on."""
-
-    started: int
-    last: int
-    is_end: bool
-    events: int
-    tools: list[str]
-    tool: str | None
-    since: int
-
-    def over_at(self, gap: int) -> int:
-        """The time of its end; any event after it belongs to another session."""
-        return self.last if self.is_end else self.last + gap
-
-
-@dataclass
-class Log:
-    """One user's final events, read in order: the open session, its visits that are over, and sessions that have closed."""
-
-    user: str
-    gap: int
-    closed: int = 0
-    open: OpenSession | None = None
-    visits: list[tuple] = field(default_factory=list)
-    rows: list[tuple] = field(default_factory=list)
-
-    def add(self, ts: int, tool: str | None, is_end: bool) -> None:
-        session = self.open
-        if session and (session.is_end or ts > session.over_at(self.gap)):
-            self.close()
-            session = None
-        if not session:
-            self.open = OpenSession(ts, ts, is_end, 1, [tool] if tool is not None else [], tool, ts)
-            return
-        if tool is not None and tool != session.tool:  # an event without a tool stays in the one before
-            self.visits.append((session.tool, session.since, ts))
-            session.tool, session.since = tool, ts
-            if tool not in session.tools:
-                session.tools = sorted([*session.tools, tool])
-        session.last, session.is_end, session.events = ts, is_end, session.events + 1
-
-    def close(self) -> None:
-        session, self.closed = self.open, self.closed + 1
-        ended = session.over_at(self.gap)
-        visits = [*self.visits, (session.tool, session.since, ended)]
-        self.rows.append((self.user, self.closed, session.started, ended, session.events, session.tools, "manual" if session.is_end else "timeout", visits))
-        self.open, self.visits = None, []
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=_CLOSED_NAMES)
-
-
-class Tracker(StatefulProcessor):
-    """Keeps each user's waiting events by hour, and the summary of the open session."""
-
-    def __init__(self, gap_seconds: int):
-        self.gap = gap_seconds * 1_000_000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.slots = handle.getMapState("slots", "slot long", _SLOT)
-        self.progress = handle.getValueState("progress", _PROGRESS)
-        self.visits = handle.getListState("visits", _VISIT)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        first = None
-        for batch in rows:
-            tools = batch["tool"].astype(object).where(batch["tool"].notna(), None)
-            batch = batch.assign(tool=tools).drop_duplicates("event_id")
-            for slot, events in batch.groupby(batch["ts_us"] // SLOT_US):
-                held = self.slots.getValue((int(slot),)) if self.slots.containsKey((int(slot),)) else ([], [], [], [])
-                known = set(held[1])
-                new = [e for e in zip(*(events[c].tolist() for c in ("ts_us", "event_id", "tool", "is_end"))) if e[1] not in known]
-                if new:
-                    self.slots.updateValue((int(slot),), tuple([*old, *more] for old, more in zip(held, zip(*new))))
-                    earliest = min(e[0] for e in new)
-                    first = earliest if first is None else min(first, earliest)
-        yield self._advance(key[0], first, timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield self._advance(key[0], None, timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def _advance(self, user: str, first: int | None, watermark: int) -> pd.DataFrame:
-        """Read what has become final, close what is over, and set the timer for the next time that something will."""
-        closed, waiting, timer, *session = self.progress.get() if self.progress.exists() else (0, None, None, None)
-        log = Log(user, self.gap, closed, OpenSession(*session) if session[0] is not None else None)
-        waiting = min((t for t in (first, waiting) if t is not None), default=None)
-        before = log.open is not None
-        if waiting is not None and waiting < watermark:
-            waiting = None
-            for slot in sorted(slot for (slot,) in self.slots.keys()):
-                if waiting is not None:
-                    break
-                events = sorted(zip(*self.slots.getValue((slot,))), key=lambda e: e[:2])
-                final = [e for e in events if e[0] < watermark]
-                for ts, _, tool, is_end in final:
-                    log.add(ts, tool, is_end)
-                if len(final) < len(events):
-                    waiting = events[len(final)][0]
-                    if final:
-                        self.slots.updateValue((slot,), tuple(map(list, zip(*events[len(final) :]))))
-                else:
-                    self.slots.removeKey((slot,))
-        if log.open and log.open.over_at(self.gap) < watermark:
-            log.close()
-        if log.rows:
-            if before:  # the visits kept so far are those of the first session that closed
-                kept = [tuple(v) for v in self.visits.get()]
-                log.rows[0] = (*log.rows[0][:-1], kept + log.rows[0][-1])
-            self.visits.clear()
-        if log.visits:
-            self.visits.appendList(log.visits)
-
-        due = min((t for t in (waiting, log.open and log.open.over_at(self.gap)) if t is not None), default=None)
-        due = None if due is None else due // 1000 + 1
-        if due != timer:
-            if timer is not None and timer * 1000 > watermark:
-                self.handle.deleteTimer(timer)
-            if due is not None:
-                self.handle.registerTimer(due)
-        self.progress.update((log.closed, waiting, due, *(astuple(log.open) if log.open else [None] * 7)))
-        return _frame(log.rows)
-
-    def close(self) -> None:
-        pass
-
-
-def closed_sessions(events: DataFrame, gap_seconds: int = GAP_SECONDS, watermark: str = WATERMARK) -> DataFrame:
-    """The finished sessions of a streaming usage log with their visits, each once; an event given twice counts once."""
-    keyed = events.withWatermark("ts", watermark).select("user", "ts", F.unix_micros("ts").alias("ts_us"), "event_id", "tool", "is_end")
-    return keyed.groupBy("user").transformWithStateInPandas(Tracker(gap_seconds), _CLOSED, "append", "eventTime")
-
-
-def _times(started: str, ended: str) -> list:
-    seconds = F.floor((F.col(ended) - F.col(started)) / 1_000_000).cast("long")
-    return [F.timestamp_micros(started).alias("started_at"), F.timestamp_micros(ended).alias("ended_at"), seconds.alias("seconds")]
-
-
-def session_rows(closed: DataFrame) -> DataFrame:
-    return closed.select("user", "session_no", *_times("started", "ended"), "events", F.col("tools").alias("tools_used"), "end_reason")
-
-
-def visit_rows(closed: DataFrame) -> DataFrame:
-    each = closed.select("user", "session_no", "end_reason", F.size("visits").alias("n"), F.posexplode("visits").alias("i", "visit"))
-    each = each.select("*", "visit.*")
-    reason = F.when(F.col("i") + 1 < F.col("n"), F.lit("switch")).otherwise(F.col("end_reason"))
-    return each.select("user", "session_no", (F.col("i") + 1).cast("long").alias("visit_no"), "tool", *_times("since", "until"), reason.alias("end_reason"))
-
-
-def record(closed: DataFrame, batch: int, out: str) -> None:
-    """Write one batch of finished sessions to the visits and sessions tables, in place of an earlier try."""
-    closed = stored(closed, "tracking")
-    for table, rows in (("visits", visit_rows(closed)), ("sessions", session_rows(closed))):
+class State:
+    """What the stream holds after a batch: events of open sessions, each user's closed sessions, and the watermark in microseconds."""
+
+    def __init__(self, spark: SparkSession, out: str, batch: int):
+        folder = os.path.join(out, "state", str(batch % 2))
+        progress = read_table_if_exists(spark, os.path.join(folder, "progress"), PROGRESS_SCHEMA) if batch >= 0 else None
+        if progress is None:
+            self.batch, self.watermark = -1, None
+            self.events, self.closed = spark.createDataFrame([], HELD_SCHEMA), spark.createDataFrame([], CLOSED_SCHEMA)
+        else:
+            self.batch, self.watermark = progress.first()
+            self.events = spark.read.schema(HELD_SCHEMA).parquet(os.path.join(folder, "events"))
+            self.closed = spark.read.schema(CLOSED_SCHEMA).parquet(os.path.join(folder, "closed"))
+
+    def sessioned(self, gap_seconds: int, new: DataFrame | None = None) -> DataFrame:
+        """The held events and the new ones with their session numbers."""
+        waiting = self.events.where("session_no IS NULL").drop("session_no")
+        if new is not None:
+            on_time = new if self.watermark is None else new.where(F.unix_micros("ts") >= self.watermark)
+            on_time = on_time.withColumn("stands_for", F.lit(1).cast("long"))
+            # Held events have no time of arrival, which puts them before those that arrive now.
+            waiting = usage.dedup_events(waiting.unionByName(on_time, allowMissingColumns=True)).drop("received_at")
+        numbered = usage.assign_sessions(waiting, gap_seconds, closed=self.closed).drop("chunk")
+        return numbered.unionByName(self.events.where("session_no IS NOT NULL"))
+
+
+def _sessions(sessioned: DataFrame, gap_seconds: int) -> DataFrame:
+    return usage.sessions_from_events(sessioned, gap_seconds, F.sum("stands_for"))
+
+
+def _condensed(final: DataFrame) -> DataFrame:
+    """Final events of open sessions, without those that change nothing: the first of each day counts for them."""
+    day = Window.partitionBy("user", "session_no", F.floor(F.unix_seconds("ts") / 86400))
+    in_order = day.orderBy(*EVENT_ORDER)
+    known = F.last("tool", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = final.withColumns({"first": F.row_number().over(in_order) == 1, "known": known, "all": F.sum("stands_for").over(day)})
+    rows = rows.where("first OR (tool IS NOT NULL AND NOT tool <=> known)")
+    turns = rows.withColumn("stands_for", F.when(F.col("first"), F.col("all")).otherwise(0)).drop("first", "known", "all")
+    # The last one is what a later event follows or not; it is already counted.
+    tool = F.max(F.when(F.col("tool").isNotNull(), F.struct(*EVENT_ORDER, "tool")))["tool"]
+    last = final.groupBy("user", "session_no").agg(F.max(F.struct(*EVENT_ORDER)).alias("e"), tool.alias("tool"), F.bool_or("is_end").alias("is_end"))
+    last = last.select("user", "e.*", "tool", "is_end", F.lit(0).cast("long").alias("stands_for"))
+    return turns.unionByName(last, allowMissingColumns=True)
+
+
+def _hold(before: State, batch: int, watermark: int, sessioned: DataFrame, sessions: DataFrame, out: str) -> None:
+    """Write the events of sessions that are not over, and how many sessions each user has closed."""
+    spark, passed = sessioned.sparkSession, F.timestamp_micros(F.lit(watermark))
+    still_open = sessions.where(F.col("ended_at") >= passed)
+    since = still_open.agg(F.unix_micros(F.min("started_at"))).first()[0]
+    events = sessioned.where(F.unix_micros("ts") >= since).join(still_open.select("user", "session_no"), ["user", "session_no"], "left_semi")
+    waiting = events.where(F.col("ts") >= passed).withColumn("session_no", F.lit(None).cast("long"))
+    closed = sessions.where(F.col("ended_at") < passed).groupBy("user").agg(F.max("session_no").alias("closed"))
+    folder = os.path.join(out, "state", str(batch % 2))
+    save_table(waiting.unionByName(_condensed(events.where(F.col("ts") < passed))), os.path.join(folder, "events"))
+    save_table(before.closed.unionByName(closed).groupBy("user").agg(F.max("closed").alias("closed")), os.path.join(folder, "closed"))
+    save_table(spark.createDataFrame([(batch, watermark)], PROGRESS_SCHEMA), os.path.join(folder, "progress"))
+
+
+def record(new: DataFrame, batch: int, out: str, gap_seconds: int = GAP_SECONDS, watermark: str = WATERMARK) -> None:
+    """Take in one batch of events: write the sessions that are over and their visits, and hold back the rest."""
+    spark = new.sparkSession
+    # A stream's own session plans without adaptive execution, for the sake of state that this stream does not keep there.
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    before = State(spark, out, batch - 1)
+    if before.batch < batch - 1 and read_table_if_exists(spark, os.path.join(out, "sessions"), SESSION_SCHEMA) is not None:
+        raise RuntimeError(f"{out}: nothing is held from batch {batch - 1}, so its open sessions are unknown")
+    sessioned = stored(before.sessioned(gap_seconds, new.select(*EVENT_COLUMNS)), "tracking")
+    reached = sessioned.agg(F.unix_micros(F.max("ts") - F.expr(f"INTERVAL {watermark}"))).first()[0]
+    if reached is None:
+        return
+    passed = F.timestamp_micros(F.lit(reached))
+    sessions = stored(_sessions(sessioned, gap_seconds), "tracking")
+    visits = usage.visits_with_sessions(sessioned, gap_seconds).where(F.col("session_ended_at") < passed).select(*usage.VISIT_COLUMNS)
+    for table, rows in (("visits", visits), ("sessions", sessions.where(F.col("ended_at") < passed))):
         save_table(rows.withColumn("batch", F.lit(batch)), os.path.join(out, table), partition_by=["batch"], dynamic=True)
-
-
-def still_open(spark: SparkSession, checkpoint: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """What the stream's state still holds, closed as if no event followed. The state itself stays as it is."""
-    gap = gap_seconds * 1_000_000
-
-    def state(name: str) -> DataFrame:
-        return spark.read.format("statestore").option("path", checkpoint).option("stateVarName", name).load()
-
-    def finish(key: tuple, held: pd.DataFrame) -> pd.DataFrame:
-        progress, visits, slots = ([row for row in held[c] if row is not None] for c in ("progress", "visit", "slot"))
-        closed, _, _, *session = progress[0].values()
-        log = Log(key[0], gap, closed, OpenSession(*session) if session[0] is not None else None, [tuple(v.values()) for v in visits])
-        if log.open:
-            log.open.tools = list(log.open.tools)
-        for ts, _, tool, is_end in sorted((e for slot in slots for e in zip(*slot.values())), key=lambda e: e[:2]):
-            log.add(ts, tool, is_end)
-        if log.open:
-            log.close()
-        return _frame(log.rows)
-
-    parts = [
-        state("progress").select("key.user", F.col("value").alias("progress")),
-        state("visits").select("key.user", F.col("list_element").alias("visit")),
-        state("slots").select(F.col("key.user").alias("user"), F.col("user_map_value").alias("slot")),
-    ]
-    held = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
-    return held.groupBy("user").applyInPandas(finish, _CLOSED)
+    _hold(before, batch, reached, sessioned, sessions, out)
 
 
 def follow_log(events: DataFrame, out: str, gap_seconds: int = GAP_SECONDS, watermark: str = WATERMARK, **trigger) -> tuple[DataFrame, DataFrame]:
@@ -235,19 +121,15 @@ def follow_log(events: DataFrame, out: str, gap_seconds: int = GAP_SECONDS, wate
     them; a further run may still extend them.
     """
     spark = events.sparkSession
-    before = {name: spark.conf.get(name, None) for name in ROCKSDB}
-    try:
-        for name, value in ROCKSDB.items():
-            spark.conf.set(name, value)
-        writer = closed_sessions(events, gap_seconds, watermark).writeStream.foreachBatch(lambda closed, batch: record(closed, batch, out))
-        query = writer.option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(**(trigger or {"availableNow": True})).start()
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
-    query.awaitTermination()
-    left = stored(still_open(spark, os.path.join(out, "checkpoint"), gap_seconds), "tracking")
+    writer = events.writeStream.foreachBatch(lambda new, batch: record(new, batch, out, gap_seconds, watermark))
+    writer.option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
+    held = max((State(spark, out, slot) for slot in (0, 1)), key=lambda state: state.batch)
+    left = stored(held.sessioned(gap_seconds), "tracking")
     found = []
-    for table, schema, rows in (("sessions", SESSION_SCHEMA, session_rows), ("visits", VISIT_SCHEMA, visit_rows)):
+    for table, schema, rows in (
+        ("sessions", SESSION_SCHEMA, _sessions(left, gap_seconds)),
+        ("visits", VISIT_SCHEMA, usage.visits_from_sessioned(left, gap_seconds)),
+    ):
         recorded = read_table_if_exists(spark, os.path.join(out, table), schema)
-        found.append(rows(left) if recorded is None else recorded.drop("batch").union(rows(left)))
+        found.append(rows if recorded is None else recorded.drop("batch").union(rows))
     return found[0], found[1]
