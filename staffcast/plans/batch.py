@@ -90,18 +90,16 @@ def track_usage(events: DataFrame, out: str) -> DataFrame:
     spark = events.sparkSession
     sessions_path = os.path.join(out, "sessions")
     visits_path = os.path.join(out, "visits")
-    sessioned = stored(usage_ops.assign_sessions(usage_ops.dedup_events(events)), "sessioned_events")
+    sessioned = stored(usage_ops.assign_sessions(usage_ops.dedup_events(events).drop("received_at")), "sessioned_events")
     sess = usage_ops.sessions_from_events(sessioned)
-    visits = usage_ops.visits_from_sessioned(sessioned)
+    new_visits = usage_ops.visits_with_sessions(sessioned).select("user", "session_started_at", "tool", "seconds", "ended_at", "end_reason")
     existing = read_table_if_exists(spark, sessions_path)
-    fresh = sess if existing is None else sess.join(
-        existing.select("user", "started_at"), ["user", "started_at"], "left_anti"
-    )
+    fresh = sess
+    if existing is not None:
+        known = existing.select("user", "started_at")
+        fresh = sess.join(known, ["user", "started_at"], "left_anti")
+        new_visits = new_visits.join(known.withColumnRenamed("started_at", "session_started_at"), ["user", "session_started_at"], "left_anti")
     fresh = stored(fresh, "fresh_sessions")
-    fresh_keys = fresh.select("user", "session_no", F.col("started_at").alias("session_started_at"))
-    new_visits = visits.join(fresh_keys, ["user", "session_no"]).select(
-        "user", "session_started_at", "tool", "seconds", "ended_at", "end_reason"
-    )
     written = read_table_if_exists(spark, visits_path)
     if written is not None:
         new_visits = new_visits.join(written.select("user", "session_started_at"), ["user", "session_started_at"], "left_anti")
