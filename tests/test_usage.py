@@ -191,6 +191,23 @@ def test_a_session_that_outlasts_the_watermark_keeps_its_visits(spark):
     assert _same(visits, usage.tool_visits(spark.createDataFrame(rows, SCHEMA)))
 
 
+def test_a_long_session_is_held_as_its_visits(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    times = [T0 + dt.timedelta(seconds=190 * i) for i in range(4000)]
+    rows = [(i, "always", t, TOOLS[i // 100 % 4], False, t) for i, t in enumerate(times)]
+    tracking.record(spark.createDataFrame(rows, SCHEMA), 0, folder)
+    held = tracking.State(spark, folder, 0).events
+    assert held.where("session_no IS NOT NULL").count() < 40
+    assert held.agg({"stands_for": "sum"}).first()[0] == 4000
+
+
+def test_visits_carry_the_bounds_of_their_session(made_up):
+    _, df = made_up
+    sessioned = usage.assign_sessions(usage.dedup_events(df))
+    bounds = usage.visits_with_sessions(sessioned).select("user", "session_no", "session_started_at", "session_ended_at").distinct()
+    assert _same(bounds, usage.sessions_from_events(sessioned).select("user", "session_no", "started_at", "ended_at"))
+
+
 def test_streams_over_the_sample_log(spark, sf):
     assert _same(streams.usage_tracking_stream(spark, sf), plans.tool_visits(spark, sf))
     assert _same(streams.usage_sessions_stream(spark, sf), plans.usage_sessions(spark, sf))
