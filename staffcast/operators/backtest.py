@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staffcast.operators import analogs as A
 from staffcast.operators.planner import location_leaves
 from staffcast.operators.whatif import complete_days
-from staffcast.operators.windows import SEGMENT_KEYS
+from staffcast.operators.windows import SEGMENT_KEYS, by_key
 
 FORECASTS = {"original": "Staffing Requirement (ORIGINAL FORECAST)", "adjusted": "Staffing Requirement (ADJUSTED FORECAST)"}
 ACTUAL = "Staffing Requirement (ACTUAL)"
@@ -34,7 +34,7 @@ def demand_model_backtest(dm: DataFrame) -> DataFrame:
     fits = months.select(*SEGMENT_KEYS, "month", *(c.alias(name) for name, c in sums.items()), (F.min("low").over(earlier) == F.max("high").over(earlier)).alias("flat")).where("n_ >= 2")
     slope = F.when(F.col("flat"), 0.0).otherwise(F.expr("(sxy_ - sx_ * sy_ / n_) / (sxx_ - sx_ * sx_ / n_)"))
     fits = fits.select(*SEGMENT_KEYS, "month", F.col("n_").alias("n_train"), slope.alias("b"), (F.col("sx_") / F.col("n_")).alias("mx"), (F.col("sy_") / F.col("n_")).alias("my"))
-    scored = days.join(fits, [*SEGMENT_KEYS, "month"]).withColumn("predicted", F.expr("y0 + my + b * (x - mx)"))
+    scored = days.join(by_key(fits), [*SEGMENT_KEYS, "month"]).withColumn("predicted", F.expr("y0 + my + b * (x - mx)"))
     mse = F.avg((F.col("requirement") - F.col("predicted")) ** 2)
     return scored.groupBy(*SEGMENT_KEYS, "month").agg(
         F.max("n_train").alias("n_train"), F.count("*").alias("n_test"), F.avg("requirement").alias("actual_mean"),

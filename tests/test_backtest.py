@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from staffcast.operators import backtest, planner
+from staffcast.operators.datamart import build_datamart
 from staffcast.operators.whatif import DEMAND_MODEL_COLUMNS
 from staffcast.plans.analogs import analog_backtest
 from staffcast.plans.datamart import daily_datamart
@@ -37,6 +39,27 @@ def test_months_are_scored_by_earlier_days(spark, sf, dm):
         assert np.allclose(found[key], values, rtol=1e-6, atol=1e-6), key
 
 
+def test_tables_of_days_and_cells_are_never_broadcast(spark):
+    """Small as these are, the joins must be those that suit large tables."""
+    keys = ["date_add(date'2024-01-01', cast(id as int)) date", *(f"concat('{c}', id % 3) {c}" for c in SEGMENT)]
+    days = spark.range(90).selectExpr(*keys, "concat('L', id % 3) language_code", "0.5 occupancy", "0.8 occ_assumption", "1.0 * id opi_total",
+                                      *(f"1.0 * id {c}" for c in ("abns", "calls", "q2", "aht", "abn_pct", "met", "missed")))
+    cells = spark.range(90).selectExpr("concat('f', id % 2) file", "concat('s', id % 2) sheet", "cast(id % 9 as int) row", "cast(id % 10 as int) col", "string(id) value")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        dm = build_datamart(
+            days.select("date", *SEGMENT, "abns", "calls", "q2", "aht", "abn_pct", "met", "missed"), days.select("date", *SEGMENT, "occupancy"),
+            days.select("date", "language_code", "media", "location", "level", "occ_assumption"), days.select("date", "language", "location", "level", "opi_total"),
+        )
+        made = [dm, planner.planner_long(cells), backtest.demand_model_backtest(dm)]
+        plans = [d._jdf.queryExecution().executedPlan().toString() for d in made]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    joins = [line for plan in plans for line in plan.splitlines() if "HashJoin" in line or "MergeJoin" in line]
+    assert joins and not [j for j in joins if "Broadcast" in j and any(f"{c}#" in j for c in ("date", "file", "month"))]
+
+
 def test_days_are_predicted_by_similar_earlier_ones(spark, sf, dm):
     days = dm.dropna(subset=["demand", "staffing"])
     rows = []
