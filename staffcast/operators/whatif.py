@@ -32,8 +32,12 @@ DEFAULT_OCC_ASSUMPTION = 0.8
 
 
 def with_scenarios(left: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Every row of ``left`` paired with every scenario row: each request is answered for each segment."""
-    return left.crossJoin(scenarios)
+    """Every row of ``left`` paired with every scenario row: each request is answered for each segment.
+
+    ``left`` is a small table in one or two files that yields many rows here, so it is dealt out to all cores first.
+    """
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    return left.repartition(cores).crossJoin(F.broadcast(scenarios))
 
 
 def _explode_ints(name: str, values: list[int]) -> Column:
@@ -258,15 +262,13 @@ def request_periods(requests: DataFrame) -> DataFrame:
     return valid.withColumn("end", end.when(F.col("period") == "yearly", F.make_date(F.year("start"), F.lit(12), F.lit(31))))
 
 
-def period_days(requests: DataFrame) -> DataFrame:
-    """Every day of each valid request's period."""
-    return request_periods(requests).select("request_id", "demand_pct", F.explode(F.sequence("start", "end")).alias("date"))
-
-
 def daily_forecast(dm: DataFrame, models: DataFrame, requests: DataFrame) -> DataFrame:
     """The demand model's forecast for every segment and day of the requested periods, beside the actual requirement."""
-    days = with_scenarios(models.select(*SEGMENT_KEYS, "mean", "scale", "a", "b"), period_days(requests))
-    days = days.join(dm.select(*KEYS, "demand", "requirement"), KEYS, "left").withColumn("demand", F.coalesce("demand", F.lit(0.0)))
+    asked = with_scenarios(models.select(*SEGMENT_KEYS, "mean", "scale", "a", "b"), request_periods(requests))
+    days = asked.withColumn("date", F.explode(F.sequence("start", "end")))
+    # Each part of the datamart is held in memory for its days, so the many rows asked for need no sorting.
+    actual = dm.select(*KEYS, "demand", "requirement").hint("shuffle_hash")
+    days = days.join(actual, KEYS, "left").withColumn("demand", F.coalesce("demand", F.lit(0.0)))
     days = days.withColumn("new_demand", F.col("demand") * (1 + F.col("demand_pct") / 100.0))
     return days.select(
         *SEGMENT_KEYS, "request_id", "date", "demand", "new_demand", F.expr("a + b * (new_demand - mean) / scale").alias("predicted_fte"),

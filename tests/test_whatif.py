@@ -1,10 +1,12 @@
 """Holdout-split models against NumPy least squares, and what-if arithmetic from the model rows."""
 
+import datetime as dt
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from staffcast.operators import models as M
 from staffcast.operators import whatif as W
@@ -106,3 +108,14 @@ def test_kpi_models_unsegmented(spark, dm):
         assert got[target].coef == pytest.approx(list(sol[1:]), rel=1e-5, abs=1e-10)
         assert got[target].n_train == len(train)
     assert pd.notna(got["met"].mae_test)
+
+
+def test_daily_forecast_is_shared_among_the_cores(spark):
+    models = spark.range(40).coalesce(1).selectExpr("concat('L', id) language", "'OPI' media", "'USD' location", "'L3' level", "10.0D mean", "2.0D scale", "5.0D a", "1.0D b")
+    requests = spark.sql("SELECT 'r' request_id, 'weekly' period, date'2024-05-15' on_date, 50.0D demand_pct UNION ALL SELECT 'x', 'daily', date'2024-05-15', 0.0D")
+    assert W.with_scenarios(models, requests).select(F.spark_partition_id()).distinct().count() > 1
+    dm = spark.sql("SELECT date'2024-05-14' date, 'L7' language, 'OPI' media, 'USD' location, 'L3' level, 20.0D demand, 3.0D requirement")
+    rows = {(r.language, r.date.day): r for r in W.daily_forecast(dm, models, requests).collect()}
+    assert set(rows) == {(f"L{i}", day) for i in range(40) for day in range(13, 20)}
+    assert rows["L7", 14][5:] == (dt.date(2024, 5, 14), 20.0, 30.0, 15.0, 3.0)
+    assert rows["L7", 15][5:] == (dt.date(2024, 5, 15), 0.0, 0.0, 0.0, None)
