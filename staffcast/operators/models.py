@@ -151,19 +151,33 @@ def comoments(train: DataFrame, features: list[str], target: str | None, keys: l
     fields = {"x_mean": numbers, "sxx": numbers} | ({"y_mean": T.DoubleType(), "sxy": numbers, "syy": T.DoubleType()} if target else {})
     upper = np.triu_indices(p)
 
-    def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        total = None
-        for n, mean, products in zip(parts["n"], parts["mean"], parts["products"]):
-            part = Moments(n, np.asarray(mean), np.reshape(products, (len(columns), len(columns))))
-            total = part if total is None else total + part
-        row = [*key, total.n, total.mean[:p], total.products[:p, :p][upper]]
-        if target:
-            row += [total.mean[p], total.products[:p, p], total.products[p, p]]
-        return pd.DataFrame([row], columns=[*keys, "n", *fields])
+    def row(key: tuple, total: Moments) -> list:
+        found = [*key, total.n, total.mean[:p], total.products[:p, :p][upper]]
+        return found + ([total.mean[p], total.products[:p, p], total.products[p, p]] if target else [])
+
+    def merge(batches):
+        """Add up summaries that come in the order of their keys."""
+        last = total = None
+        for pdf in batches:
+            done = []
+            for *key, n, mean, products in pdf.itertuples(index=False, name=None):
+                key = tuple(None if pd.isna(k) else k for k in key)
+                part = Moments(n, np.asarray(mean), np.reshape(products, (len(columns), len(columns))))
+                if total is not None and key == last:
+                    total = total + part
+                    continue
+                if total is not None:
+                    done.append(row(last, total))
+                last, total = key, part
+            yield pd.DataFrame(done, columns=[*keys, "n", *fields])
+        if total is not None:
+            yield pd.DataFrame([row(last, total)], columns=[*keys, "n", *fields])
 
     parts = train.select(*keys, *(F.col(_q(c)).cast("double").alias(c) for c in columns)).mapInPandas(_summaries(keys, columns), summary)
     merged = T.StructType([*group, T.StructField("n", T.LongType()), *(T.StructField(name, kind) for name, kind in fields.items())])
-    return parts.groupBy(*keys).applyInPandas(merge, merged)
+    # The summaries are few bytes but much work, so they go to all cores, and many segments share a call.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return parts.repartition(cores, *keys).sortWithinPartitions(*keys).mapInPandas(merge, merged)
 
 
 def _unpack(upper: list[float], p: int) -> np.ndarray:

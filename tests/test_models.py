@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staffcast.operators import models
 
@@ -103,3 +104,15 @@ def test_min_norm_matches_pinv_on_collinear_features():
     assert got[3] == 0.0
     # Features seven orders of magnitude apart limit how exactly that holds.
     assert abs(2 * got[0] - got[1]) <= 1e-3 * abs(got[1])
+
+
+def test_fits_of_many_segments_are_shared_among_the_cores(spark):
+    df, cols, truth = _frame(spark, 40, 2)
+    df = df.repartition(5).withColumn("language", F.expr("nullif(language, 'S0')"))
+    found = models.comoments(df, cols, "y", KEYS).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 40 and len({r.task for r in found}) > 1
+    for r in found:
+        x, y = truth[r.language or "S0"]
+        apart = x - x.mean(axis=0)
+        assert r.n == len(x) and np.allclose(r.x_mean, x.mean(axis=0)) and np.allclose(r.sxy, apart.T @ y)
+        assert np.allclose(r.sxx, (apart.T @ apart)[np.triu_indices(2)])
