@@ -70,19 +70,105 @@ def assign_sessions(events: DataFrame, gap_seconds: int = GAP_SECONDS,
         F.max(F.struct(*EVENT_ORDER, "is_end", *others)).alias("_last"),
         F.max("_inner").alias("_inner_breaks"),
     )
+    chunks = _first_numbers(chunks, gap_seconds, closed)
+    return ev.join(chunks, ["user", "chunk"]).withColumn("session_no", F.col("_begins_in") + F.col("_inner")).drop("_begins_in", "_inner")
+
+
+def _first_numbers(chunks: DataFrame, gap_seconds: int, closed: DataFrame | None, goes_on: Column | None = None) -> DataFrame:
+    """The number of the session in which each chunk of a user begins (``_begins_in``).
+
+    ``goes_on`` marks chunks whose first event belongs to the session before it, however long ago that was.
+    """
     per_user = Window.partitionBy("user").orderBy("chunk")
     chunks = chunks.withColumn("_prev_last", F.lag("_last").over(per_user))
-    first_break = (
-        F.col("_prev_last").isNull()
-        | F.col("_prev_last.is_end")
-        | _gap_exceeded(F.col("_first.ts"), F.col("_prev_last.ts"), gap_seconds)
-    )
+    parted = F.col("_prev_last.is_end") | _gap_exceeded(F.col("_first.ts"), F.col("_prev_last.ts"), gap_seconds)
+    first_break = F.col("_prev_last").isNull() | (parted if goes_on is None else parted & ~goes_on)
     chunks = chunks.withColumn("_first_break", F.coalesce(first_break, F.lit(False)).cast("long"))
     earlier = F.sum(F.col("_inner_breaks") + F.col("_first_break")).over(per_user.rowsBetween(Window.unboundedPreceding, -1))
     chunks = chunks.select("user", "chunk", (F.coalesce(earlier, F.lit(0)) + F.col("_first_break")).alias("_begins_in"))
     if closed is not None:
         chunks = chunks.join(closed, "user", "left").select("user", "chunk", (F.col("_begins_in") + F.coalesce("closed", F.lit(0))).alias("_begins_in"))
-    return ev.join(chunks, ["user", "chunk"]).withColumn("session_no", F.col("_begins_in") + F.col("_inner")).drop("_begins_in", "_inner")
+    return chunks
+
+
+def event_spans(events: DataFrame, single_from: Column, gap_seconds: int = GAP_SECONDS, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """De-duplicated events, summed up to one row for each run of events with the same tool in a session and time chunk.
+
+    Sessions and visits follow from these rows as from the events, which are shuffled and sorted once for both. A span has
+    the ``event_id``, ``ts`` and ``tool`` of its first event, and the time of its last one in ``until``. ``stands_for``
+    counts its events. Those from ``single_from`` on stay single. ``goes_on`` marks events that belong to the session of
+    the one before, however long ago that was.
+    """
+    ev = _chunked(events, chunk_seconds).where("user IS NOT NULL AND chunk IS NOT NULL")
+    # Names often begin alike, which makes sorting by them slow; the hash before them tells most rows apart.
+    ev = ev.withColumn("hash", F.xxhash64("user", "chunk"))
+    here = Window.partitionBy("hash", "user", "chunk").orderBy(*EVENT_ORDER)
+    ev = ev.withColumns({f"_prev_{c}": F.lag(c).over(here) for c in ("ts", "is_end", "tool")})
+    parted = F.col("_prev_is_end") | _gap_exceeded(F.col("ts"), F.col("_prev_ts"), gap_seconds)
+    ev = ev.withColumn("_breaks", F.coalesce(parted & ~F.col("goes_on"), F.lit(False)))
+    begins = F.col("_prev_ts").isNull() | F.col("_breaks") | ~F.col("tool").eqNullSafe(F.col("_prev_tool")) | (F.col("ts") >= single_from)
+    ev = ev.withColumn("_begins", F.coalesce(begins, F.lit(False)))
+    so_far = here.rowsBetween(Window.unboundedPreceding, 0)
+    ev = ev.withColumns({"inner": F.sum(F.col("_breaks").cast("long")).over(so_far), "span": F.sum(F.col("_begins").cast("long")).over(so_far)})
+    # Values of a fixed size only, so that they are summed up without another sort.
+    return ev.groupBy("hash", "user", "chunk", "inner", "span", "tool").agg(
+        F.max(F.when(F.col("_begins"), F.col("event_id"))).alias("event_id"), F.min("ts").alias("ts"), F.max("ts").alias("until"),
+        F.bool_or("is_end").alias("is_end"), F.sum("stands_for").alias("stands_for"), F.bool_or(F.col("_begins") & F.col("goes_on")).alias("goes_on"),
+    )
+
+
+def number_spans(spans: DataFrame, gap_seconds: int = GAP_SECONDS, closed: DataFrame | None = None) -> DataFrame:
+    """Attach ``session_no`` to the rows of ``event_spans``; ``closed`` is that of ``assign_sessions``."""
+    chunks = spans.groupBy("user", "chunk").agg(
+        F.min("ts").alias("first"), F.max("until").alias("last"), F.max("inner").alias("_inner_breaks"),
+        F.max_by("is_end", "span").alias("is_end"), F.min_by("goes_on", "span").alias("goes_on"),
+    )
+    chunks = chunks.withColumns({"_first": F.struct(F.col("first").alias("ts")), "_last": F.struct(F.col("last").alias("ts"), "is_end")})
+    chunks = _first_numbers(chunks, gap_seconds, closed, F.col("goes_on"))
+    chunks = chunks.withColumn("hash", F.xxhash64("user", "chunk"))
+    numbered = spans.join(chunks, ["hash", "user", "chunk"]).withColumn("session_no", F.col("_begins_in") + F.col("inner"))
+    return numbered.select("event_id", "user", "ts", "until", "tool", "is_end", "stands_for", "session_no")
+
+
+def visits_from_spans(numbered: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Tool visits from the rows of ``number_spans``, each with all that is to know of its session.
+
+    One shuffle brings a session's spans together, so the first visit of each session stands for a row of
+    ``sessions_from_events`` too (``sessions_of_visits``).
+    """
+    session = Window.partitionBy("hash", "user", "session_no")
+    in_order = session.orderBy(*EVENT_ORDER)
+    before = F.last("tool", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = numbered.withColumn("hash", F.xxhash64("user", "session_no")).withColumns({"place": F.row_number().over(in_order), "before": before})
+    spans = spans.withColumns(
+        {
+            "opened": F.min("ts").over(session), "last": F.max("until").over(session), "manual": F.bool_or("is_end").over(session),
+            "events": F.sum("stands_for").over(session), "tools_used": F.array_sort(F.collect_set("tool").over(session)),
+        }
+    )
+    visits = spans.where("place = 1 OR (tool IS NOT NULL AND NOT tool <=> before)")
+    visits = visits.withColumns({"visit_no": F.row_number().over(in_order).cast("long"), "next": F.lead("ts").over(in_order)})
+    session_end = F.when(F.col("manual"), F.col("last")).otherwise(F.col("last") + F.make_interval(secs=F.lit(gap_seconds)))
+    session_reason = F.when(F.col("manual"), F.lit("manual")).otherwise(F.lit("timeout"))
+    visits = visits.select(
+        "user", "session_no", "visit_no", "tool", "event_id", F.col("ts").alias("started_at"), F.coalesce("next", session_end).alias("ended_at"),
+        F.when(F.col("next").isNotNull(), F.lit("switch")).otherwise(session_reason).alias("end_reason"),
+        F.col("opened").alias("session_started_at"), session_end.alias("session_ended_at"), session_reason.alias("session_end_reason"), "events", "tools_used",
+    )
+    return visits.withColumn("seconds", _whole_seconds("started_at", "ended_at"))
+
+
+def sessions_of_visits(visits: DataFrame) -> DataFrame:
+    """The sessions that the rows of ``visits_from_spans`` belong to, each with the ``event_id`` of its first event."""
+    return visits.where("visit_no = 1").select(
+        "user", "session_no", F.col("session_started_at").alias("started_at"), F.col("session_ended_at").alias("ended_at"),
+        _whole_seconds("session_started_at", "session_ended_at").alias("seconds"), "events", "tools_used",
+        F.col("session_end_reason").alias("end_reason"), "event_id",
+    )
+
+
+def _whole_seconds(start: str, end: str) -> Column:
+    return F.floor((_epoch(F.col(end)) - _epoch(F.col(start))) / F.lit(1_000_000)).cast("long")
 
 
 def sessions_from_events(sessioned: DataFrame, gap_seconds: int = GAP_SECONDS, events: Column | None = None) -> DataFrame:

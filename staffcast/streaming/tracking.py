@@ -1,7 +1,8 @@
 """Following the usage log as a stream: each finished session is recorded once, together with its tool visits.
 
-Every batch of the stream is sessionized by the same operators as a whole log, together with the events that earlier batches
-held back: those that an event still to come might join. A session is given out when the watermark proves that it is over.
+Every batch of the stream is sessionized by the same rules as a whole log, together with the events that earlier batches held
+back: those that an event still to come might join. Events behind the watermark are summed up to spans as soon as they are in
+order, and sessions and visits both come from these. A session is given out when the watermark proves that it is over.
 Events of an open session that the watermark has passed are final. Only those that begin a visit are held on, and the last one,
 so a session that lasts for days costs no more than the list of its visits.
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffcast.operators import usage
@@ -47,20 +48,19 @@ class State:
             self.events = spark.read.schema(HELD_SCHEMA).parquet(os.path.join(folder, "events"))
             self.closed = spark.read.schema(CLOSED_SCHEMA).parquet(os.path.join(folder, "closed"))
 
-    def sessioned(self, gap_seconds: int, new: DataFrame | None = None) -> DataFrame:
-        """The held events and the new ones with their session numbers."""
+    def tracked(self, gap_seconds: int, new: DataFrame | None = None, passed: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """The held events and the new ones, those before ``passed`` summed up to spans, and the visits that they make."""
         waiting = self.events.where("session_no IS NULL").drop("session_no")
         if new is not None:
             on_time = new if self.watermark is None else new.where(F.unix_micros("ts") >= self.watermark)
             on_time = on_time.withColumn("stands_for", F.lit(1).cast("long"))
             # Held events have no time of arrival, which puts them before those that arrive now.
             waiting = usage.dedup_events(waiting.unionByName(on_time, allowMissingColumns=True)).drop("received_at")
-        numbered = usage.assign_sessions(waiting, gap_seconds, closed=self.closed).drop("chunk")
-        return numbered.unionByName(self.events.where("session_no IS NOT NULL"))
-
-
-def _sessions(sessioned: DataFrame, gap_seconds: int) -> DataFrame:
-    return usage.sessions_from_events(sessioned, gap_seconds, F.sum("stands_for"))
+        # Final events come first in their user's open session. What lay between them and the last one is no longer there.
+        final = self.events.where("session_no IS NOT NULL").drop("session_no").withColumn("goes_on", F.lit(True))
+        events = waiting.withColumn("goes_on", F.col("stands_for") == 0).unionByName(final)
+        spans = stored(usage.event_spans(events, F.lit(None).cast("timestamp") if passed is None else passed, gap_seconds), "tracking")
+        return spans, stored(usage.visits_from_spans(usage.number_spans(spans, gap_seconds, self.closed), gap_seconds), "tracking")
 
 
 def _condensed(final: DataFrame) -> DataFrame:
@@ -68,26 +68,30 @@ def _condensed(final: DataFrame) -> DataFrame:
     day = Window.partitionBy("user", "session_no", F.floor(F.unix_seconds("ts") / 86400))
     in_order = day.orderBy(*EVENT_ORDER)
     known = F.last("tool", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    rows = final.withColumns({"first": F.row_number().over(in_order) == 1, "known": known, "all": F.sum("stands_for").over(day)})
+    rows = final.drop("until").withColumns({"first": F.row_number().over(in_order) == 1, "known": known, "all": F.sum("stands_for").over(day)})
     rows = rows.where("first OR (tool IS NOT NULL AND NOT tool <=> known)")
     turns = rows.withColumn("stands_for", F.when(F.col("first"), F.col("all")).otherwise(0)).drop("first", "known", "all")
     # The last one is what a later event follows or not; it is already counted.
     tool = F.max(F.when(F.col("tool").isNotNull(), F.struct(*EVENT_ORDER, "tool")))["tool"]
-    last = final.groupBy("user", "session_no").agg(F.max(F.struct(*EVENT_ORDER)).alias("e"), tool.alias("tool"), F.bool_or("is_end").alias("is_end"))
+    last = final.groupBy("user", "session_no").agg(F.max(F.struct(F.col("until").alias("ts"), "event_id")).alias("e"), tool.alias("tool"), F.bool_or("is_end").alias("is_end"))
     last = last.select("user", "e.*", "tool", "is_end", F.lit(0).cast("long").alias("stands_for"))
     return turns.unionByName(last, allowMissingColumns=True)
 
 
-def _hold(before: State, batch: int, watermark: int, sessioned: DataFrame, sessions: DataFrame, out: str) -> None:
+def _hold(before: State, batch: int, watermark: int, spans: DataFrame, sessions: DataFrame, out: str) -> None:
     """Write the events of sessions that are not over, and how many sessions each user has closed."""
-    spark, passed = sessioned.sparkSession, F.timestamp_micros(F.lit(watermark))
-    still_open = sessions.where(F.col("ended_at") >= passed)
-    since = still_open.agg(F.unix_micros(F.min("started_at"))).first()[0]
-    events = sessioned.where(F.unix_micros("ts") >= since).join(still_open.select("user", "session_no"), ["user", "session_no"], "left_semi")
-    waiting = events.where(F.col("ts") >= passed).withColumn("session_no", F.lit(None).cast("long"))
+    spark, passed = spans.sparkSession, F.timestamp_micros(F.lit(watermark))
+    spans = spans.select("event_id", "user", "ts", "until", "tool", "is_end", "stands_for")
+    waiting = spans.where(F.col("ts") >= passed).drop("until").withColumn("session_no", F.lit(None).cast("long"))
+    # Of a user's sessions that are not over, at most one began before the watermark.
+    begun = sessions.where((F.col("ended_at") >= passed) & (F.col("started_at") < passed))
+    since = begun.agg(F.unix_micros(F.min("started_at"))).first()[0]
+    begun = begun.select("user", "session_no", F.struct(F.col("started_at").alias("ts"), "event_id").alias("first"))
+    final = spans.where((F.col("ts") < passed) & (F.unix_micros("ts") >= since)).join(begun, "user")
+    final = final.where(F.struct(*EVENT_ORDER) >= F.col("first")).drop("first")
     closed = sessions.where(F.col("ended_at") < passed).groupBy("user").agg(F.max("session_no").alias("closed"))
     folder = os.path.join(out, "state", str(batch % 2))
-    save_table(waiting.unionByName(_condensed(events.where(F.col("ts") < passed))), os.path.join(folder, "events"))
+    save_table(waiting.unionByName(_condensed(final)), os.path.join(folder, "events"))
     save_table(before.closed.unionByName(closed).groupBy("user").agg(F.max("closed").alias("closed")), os.path.join(folder, "closed"))
     save_table(spark.createDataFrame([(batch, watermark)], PROGRESS_SCHEMA), os.path.join(folder, "progress"))
 
@@ -100,16 +104,17 @@ def record(new: DataFrame, batch: int, out: str, gap_seconds: int = GAP_SECONDS,
     before = State(spark, out, batch - 1)
     if before.batch < batch - 1 and read_table_if_exists(spark, os.path.join(out, "sessions"), SESSION_SCHEMA) is not None:
         raise RuntimeError(f"{out}: nothing is held from batch {batch - 1}, so its open sessions are unknown")
-    sessioned = stored(before.sessioned(gap_seconds, new.select(*EVENT_COLUMNS)), "tracking")
-    reached = sessioned.agg(F.unix_micros(F.max("ts") - F.expr(f"INTERVAL {watermark}"))).first()[0]
+    reached = new.where("user IS NOT NULL").agg(F.unix_micros(F.max("ts") - F.expr(f"INTERVAL {watermark}"))).first()[0]
+    reached = max((mark for mark in (reached, before.watermark) if mark is not None), default=None)
     if reached is None:
         return
     passed = F.timestamp_micros(F.lit(reached))
-    sessions = stored(_sessions(sessioned, gap_seconds), "tracking")
-    visits = usage.visits_with_sessions(sessioned, gap_seconds).where(F.col("session_ended_at") < passed).select(*usage.VISIT_COLUMNS)
-    for table, rows in (("visits", visits), ("sessions", sessions.where(F.col("ended_at") < passed))):
+    spans, tracked = before.tracked(gap_seconds, new.select(*EVENT_COLUMNS), passed)
+    sessions = usage.sessions_of_visits(tracked)
+    visits = tracked.where(F.col("session_ended_at") < passed).select(*usage.VISIT_COLUMNS)
+    for table, rows in (("visits", visits), ("sessions", sessions.where(F.col("ended_at") < passed).drop("event_id"))):
         save_table(rows.withColumn("batch", F.lit(batch)), os.path.join(out, table), partition_by=["batch"], dynamic=True)
-    _hold(before, batch, reached, sessioned, sessions, out)
+    _hold(before, batch, reached, spans, sessions, out)
 
 
 def follow_log(events: DataFrame, out: str, gap_seconds: int = GAP_SECONDS, watermark: str = WATERMARK, **trigger) -> tuple[DataFrame, DataFrame]:
@@ -124,11 +129,11 @@ def follow_log(events: DataFrame, out: str, gap_seconds: int = GAP_SECONDS, wate
     writer = events.writeStream.foreachBatch(lambda new, batch: record(new, batch, out, gap_seconds, watermark))
     writer.option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
     held = max((State(spark, out, slot) for slot in (0, 1)), key=lambda state: state.batch)
-    left = stored(held.sessioned(gap_seconds), "tracking")
+    _, left = held.tracked(gap_seconds)
     found = []
     for table, schema, rows in (
-        ("sessions", SESSION_SCHEMA, _sessions(left, gap_seconds)),
-        ("visits", VISIT_SCHEMA, usage.visits_from_sessioned(left, gap_seconds)),
+        ("sessions", SESSION_SCHEMA, usage.sessions_of_visits(left).drop("event_id")),
+        ("visits", VISIT_SCHEMA, left.select(*usage.VISIT_COLUMNS)),
     ):
         recorded = read_table_if_exists(spark, os.path.join(out, table), schema)
         found.append(rows if recorded is None else recorded.drop("batch").union(rows))

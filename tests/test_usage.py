@@ -12,6 +12,7 @@ import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffcast.operators import usage
@@ -201,6 +202,34 @@ def test_a_long_session_is_held_as_its_visits(spark):
     assert held.agg({"stands_for": "sum"}).first()[0] == 4000
 
 
+@pytest.mark.parametrize("chunk", [60, 3600, 86400])
+@pytest.mark.parametrize("single_from", [None, T0 + dt.timedelta(days=2)])
+def test_spans_make_the_same_sessions_and_visits(made_up, chunk, single_from):
+    _, df = made_up
+    events = usage.dedup_events(df).withColumns({"stands_for": F.lit(1).cast("long"), "goes_on": F.lit(False)})
+    spans = usage.event_spans(events, F.lit(single_from).cast("timestamp"), chunk_seconds=chunk)
+    visits = usage.visits_from_spans(usage.number_spans(spans))
+    assert _same(usage.sessions_of_visits(visits).drop("event_id"), usage.sessions(df))
+    assert _same(visits.select(*usage.VISIT_COLUMNS), usage.tool_visits(df))
+
+
+def test_the_stream_never_writes_out_events_behind_the_watermark(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    times = [T0 + dt.timedelta(seconds=190 * i) for i in range(4000)]
+    rows = [(i, "always", t, "Analog Days", False, t) for i, t in enumerate(times)]
+    recent = sum(t >= times[-1] - dt.timedelta(days=4) for t in times)
+    written, store = [], tracking.stored
+
+    def counted(df, name):
+        table = store(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(tracking, "stored", counted)
+    tracking.record(spark.createDataFrame(rows, SCHEMA), 0, folder)
+    assert recent <= max(written) < recent + 130  # a row for each earlier hour
+
+
 def test_visits_carry_the_bounds_of_their_session(made_up):
     _, df = made_up
     sessioned = usage.assign_sessions(usage.dedup_events(df))
